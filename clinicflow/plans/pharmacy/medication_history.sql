@@ -1,0 +1,39 @@
+-- Distinct GLP-1 dispensing history of cohort-brand clients with branch, doctor, name and
+-- same-day visits at the medicine's branch.
+WITH orin AS (
+  SELECT d.created_at, d.returned, d.medicine_branch_id, d.english_name, d.chinese_name,
+         d.minimum_unit, d.package_amount, d.single_amount, d.frequency, d.days,
+         d.medicine_amount, o.client_id, o.user_id, o.order_date, o.total
+  FROM dispensings d LEFT JOIN clinic_orders o ON o.id = d.order_id
+  WHERE regexp_matches(d.english_name, 'Saxenda|Rybelsus|Ozempic|Wegovy|Mounjaro', 'i')
+), cohort AS (
+  SELECT DISTINCT o.client_id FROM dispensings d JOIN clinic_orders o ON o.id = d.order_id
+  WHERE regexp_matches(d.chinese_name, '週纖達|猛健樂')
+), mem AS (
+  SELECT id, name FROM (
+    SELECT id, name, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) AS rn
+    FROM members) WHERE rn = 1
+), bv AS (
+  SELECT client_id, branch_id, date, title,
+         CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT'
+              THEN json_extract_string(data, '$.therapy_stage') END AS therapy_stage
+  FROM visits
+  WHERE NOT regexp_matches(title, '卡位|東東|點滴|EMBODY|純拿藥|營養諮詢') AND state <> 4
+)
+SELECT DISTINCT b.name AS branch_name,
+       CASE WHEN length(s.nick_name) < 5 THEN s.last_name
+            WHEN length(s.nick_name) > 6 THEN s.first_name
+            ELSE s.nick_name END AS doctor,
+       mem.name AS client_name,
+       strftime(orin.created_at, '%Y-%m-%d %H:%M') AS dispensed_at,
+       orin.returned, orin.medicine_branch_id AS branch_id, orin.english_name,
+       orin.chinese_name, orin.minimum_unit, orin.package_amount, orin.single_amount,
+       orin.frequency, orin.days, orin.medicine_amount, orin.client_id, orin.user_id,
+       strftime(orin.order_date, '%Y-%m-%d') AS order_date, orin.total, bv.title, bv.therapy_stage
+FROM orin
+LEFT JOIN branches b ON b.id = orin.medicine_branch_id
+LEFT JOIN staff s ON s.id = orin.user_id
+LEFT JOIN mem ON mem.id = orin.client_id
+LEFT JOIN bv ON bv.client_id = orin.client_id AND bv.branch_id = orin.medicine_branch_id
+            AND bv.date = orin.order_date
+WHERE orin.client_id IN (SELECT client_id FROM cohort)
