@@ -30,8 +30,8 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 def first_with_ties(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """Keep every row whose `order_col` equals its group's minimum (RANK = 1).
 
-    A min aggregate joined back avoids sorting each group; NULL keys form their own group.
+    One shuffle by the group keys and a partition-wide min; NULL keys form their own group.
     """
-    mins = df.groupBy(*keys).agg(F.min(order_col).alias("_min"))
-    cond = [df[k].eqNullSafe(mins[k]) for k in keys] + [df[order_col] == mins["_min"]]
-    return df.join(mins, cond, "left_semi")
+    w = Window.partitionBy(*keys)
+    return (df.withColumn("_min", F.min(order_col).over(w))
+            .filter(F.col(order_col) == F.col("_min")).drop("_min"))

@@ -1,16 +1,14 @@
 -- Wegovy dispensings plus one follow-up row per client, each with the nearest InBody and
 -- HbA1c readings (distance in days, then earlier date, then lower id; undated last).
 WITH ib_raw AS (
-  SELECT DISTINCT id, member_id, date, data FROM measurements WHERE provider = 'InBody'
+  SELECT DISTINCT id, member_id, date, CASE WHEN json_valid(data) THEN data END AS jd FROM measurements WHERE provider = 'InBody'
 ), ib_kv AS (
   SELECT id, member_id, date, k.key AS metric,
-         CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT' THEN
-           CASE json_type(data, '$.' || k.key)
-             WHEN 'VARCHAR' THEN json_extract_string(data, '$.' || k.key)
-             WHEN 'DOUBLE' THEN regexp_extract(data, '"' || k.key || '"\s*:\s*([-+0-9.eE]+)', 1)
-             WHEN 'UBIGINT' THEN json_extract_string(data, '$.' || k.key)
-             WHEN 'BIGINT' THEN json_extract_string(data, '$.' || k.key)
-           END
+         CASE json_type(jd, '$.' || k.key)
+           WHEN 'VARCHAR' THEN json_extract_string(jd, '$.' || k.key)
+           WHEN 'DOUBLE' THEN regexp_extract(jd, '"' || k.key || '"\s*:\s*([-+0-9.eE]+)', 1)
+           WHEN 'UBIGINT' THEN json_extract_string(jd, '$.' || k.key)
+           WHEN 'BIGINT' THEN json_extract_string(jd, '$.' || k.key)
          END AS raw
   FROM ib_raw, (VALUES ('weight'), ('body_fat_mass'), ('body_fat_mass_percentage'),
                        ('waist_circumference'), ('bmi'), ('muscle_mass')) k(key)
@@ -31,8 +29,7 @@ WITH ib_raw AS (
               WHEN regexp_full_match(raw, '[0-9]+(\.[0-9]+)?') THEN raw
               ELSE raw || '（待釐清）' END AS hba1c
   FROM (SELECT DISTINCT id, member_id, date,
-               CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT'
-                    THEN json_extract_string(data, '$.hba1c') END AS raw
+               json_extract_string(CASE WHEN json_valid(data) THEN data END, '$.hba1c') AS raw
         FROM measurements WHERE provider = 'soft_bio')
 ), disp AS (
   SELECT 'd' || CAST(d.outgoing_id AS VARCHAR) AS aid, d.outgoing_id,

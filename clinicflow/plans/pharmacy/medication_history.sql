@@ -15,8 +15,7 @@ WITH orin AS (
     FROM members) WHERE rn = 1
 ), bv AS (
   SELECT client_id, branch_id, date, title,
-         CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT'
-              THEN json_extract_string(data, '$.therapy_stage') END AS therapy_stage
+         json_extract_string(CASE WHEN json_valid(data) THEN data END, '$.therapy_stage') AS therapy_stage
   FROM visits
   WHERE NOT regexp_matches(title, '卡位|東東|點滴|EMBODY|純拿藥|營養諮詢') AND state <> 4
 )

@@ -1,8 +1,7 @@
 -- HbA1c text with the review marker on empty and non-numeric values.
 WITH m AS (
   SELECT DISTINCT id, member_id, date,
-         CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT'
-              THEN json_extract_string(data, '$.hba1c') END AS raw
+         json_extract_string(CASE WHEN json_valid(data) THEN data END, '$.hba1c') AS raw
   FROM measurements WHERE provider = 'soft_bio'
 )
 SELECT id, member_id, date,

@@ -1,0 +1,80 @@
+-- Attributed revenue per branch, local month and category.
+WITH staff_names AS (
+  SELECT id, CAST(id AS VARCHAR) AS id_text,
+         regexp_replace(concat(last_name, first_name), '醫師$|營養師|健康秘書', '') AS name
+  FROM staff
+), mem AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) AS rn FROM members) WHERE rn = 1
+), paid AS (
+  SELECT o.*, b.id AS bill_id, CAST(o.created_at + INTERVAL 8 HOUR AS DATE) AS local_day
+  FROM clinic_orders o JOIN bills b ON b.order_id = o.id
+  WHERE o.created_at >= TIMESTAMP '2024-08-31 00:00:00' AND b.paid_amount > 0 AND o.state <> 900
+), fb AS (
+  SELECT * FROM (SELECT *, rank() OVER (PARTITION BY branch_id, client_id, date ORDER BY created_at) AS rk
+                 FROM (SELECT DISTINCT * FROM visits WHERE date >= DATE '2024-08-31'))
+  WHERE rk = 1
+), ctx AS (
+  SELECT p.id AS order_id, p.bill_id, p.created_at, p.branch_id, br.name AS branch_name,
+         p.serial_number,
+         CASE WHEN p.order_type = 'medical_prescription' THEN '醫事處方'
+              WHEN p.order_type = 'nutrition_planning' THEN '營養規劃' ELSE '其他' END AS order_type_label,
+         m.profile_name AS client_name, fb.id AS booking_visit_id,
+         CASE WHEN fb.id IS NOT NULL THEN m.name END AS booking_name,
+         fb.time + INTERVAL 8 HOUR AS visit_time,
+         d.name AS doctor, md.name AS lead_dietitian, prd.name AS intake_dietitian, sp.name AS health_secretary,
+         json_extract_string(CASE WHEN json_valid(fb.data) THEN fb.data END, '$.visit_purpose') AS visit_purpose,
+         json_extract_string(CASE WHEN json_valid(fb.data) THEN fb.data END, '$.therapy_stage') AS therapy_stage
+  FROM paid p
+  JOIN branches br ON br.id = p.branch_id
+  JOIN mem m ON m.id = p.client_id AND m.org_id = br.org_id
+  LEFT JOIN fb ON fb.branch_id = p.branch_id AND fb.client_id = p.client_id AND fb.date = p.local_day
+  LEFT JOIN staff_names d ON d.id = p.user_id
+  LEFT JOIN staff_names md ON md.id_text = json_extract_string(CASE WHEN json_valid(p.data) THEN p.data END, '$.metadata.master_dietician_id')
+  LEFT JOIN staff_names prd ON prd.id_text = json_extract_string(CASE WHEN json_valid(p.data) THEN p.data END, '$.metadata.pre_rd_id')
+  LEFT JOIN staff_names sp ON sp.id_text = json_extract_string(CASE WHEN json_valid(p.data) THEN p.data END, '$.metadata.salesperson_id')
+), la AS (
+  SELECT a.order_line_id, CAST(sum(a.amount) AS DECIMAL(18,2)) AS amount,
+         coalesce(string_agg(a.description, ', ' ORDER BY a.allowance_id NULLS LAST, a.description NULLS LAST), '') AS description,
+         coalesce(string_agg(a.line_description, ', ' ORDER BY a.allowance_id NULLS LAST, a.description NULLS LAST), '') AS line_description
+  FROM (SELECT unnest(allowances) AS a FROM bills) WHERE a.order_line_id IS NOT NULL
+  GROUP BY a.order_line_id
+), labels AS (
+  SELECT l.*, coalesce(o.parent_id, l.order_id) AS root_order_id,
+         CASE WHEN p.category_group = '會計類別' THEN p.category_name END AS category,
+         concat(l.product_name, '(',
+           CASE WHEN p.productable_type = 'MedicalCare::Therapy'
+                  THEN concat(p.therapy_code, ' $', format('{:,}', CAST(round(l.discounted_amount) AS BIGINT)))
+                WHEN p.category_group = '會計類別' AND p.category_name IS NOT NULL
+                  THEN concat(json_extract_string(CASE WHEN json_valid(l.data) THEN l.data END, '$.metadata.snapshot.serial_code'),
+                              ' $', format('{:,}', CAST(round(l.discounted_amount) AS BIGINT)))
+                ELSE concat('id=', CAST(l.product_id AS VARCHAR)) END,
+           CASE WHEN coalesce(la.amount, 0) <> 0
+                THEN rtrim(concat(' 折讓', format('{:,}', CAST(round(la.amount) AS BIGINT)), ' ', la.description, ' ', la.line_description), ' ')
+                ELSE '' END, ')') AS label
+  FROM order_lines l JOIN products p ON p.id = l.product_id
+  LEFT JOIN clinic_orders o ON o.id = l.order_id
+  LEFT JOIN la ON la.order_line_id = l.id
+), pays AS (
+  SELECT root_order_id, user_id AS seller_id, quantity < 0 AS is_offset, category, label,
+         pay.amount AS amount, pay.created_at AS paid_at
+  FROM (SELECT *, unnest(payments) AS pay FROM labels WHERE parent_id IS NULL)
+), grp AS (
+  SELECT root_order_id, seller_id, is_offset, amount, paid_at,
+         string_agg(label, ', ' ORDER BY label) AS items
+  FROM pays GROUP BY ALL
+), att AS (
+  SELECT s.root_order_id, s.seller_id, sn.name AS seller_name, s.category, s.is_offset,
+         s.amount_sum AS amount, s.paid_at + INTERVAL 8 HOUR AS attributed_at, g.items
+  FROM (SELECT root_order_id, seller_id, is_offset, amount, paid_at, category,
+               CAST(sum(amount) AS DECIMAL(18,2)) AS amount_sum
+        FROM pays WHERE category IS NOT NULL GROUP BY ALL) s
+  JOIN grp g ON g.root_order_id = s.root_order_id AND g.seller_id IS NOT DISTINCT FROM s.seller_id
+            AND g.is_offset IS NOT DISTINCT FROM s.is_offset AND g.amount IS NOT DISTINCT FROM s.amount
+            AND g.paid_at IS NOT DISTINCT FROM s.paid_at
+  LEFT JOIN staff_names sn ON sn.id = s.seller_id
+)
+SELECT o.branch_id, CAST(date_trunc('month', a.attributed_at) AS DATE) AS month, a.category,
+       CAST(sum(a.amount) AS DECIMAL(18,2)) AS amount, count(DISTINCT a.root_order_id) AS orders,
+       CAST(sum(CASE WHEN a.is_offset THEN a.amount END) AS DECIMAL(18,2)) AS offset_amount
+FROM att a LEFT JOIN clinic_orders o ON o.id = a.root_order_id
+GROUP BY 1, 2, 3
