@@ -21,10 +21,17 @@ def body_composition_readings(t: Tables, provider: str = C.BODY_PROVIDER) -> Dat
     Provider must match exactly (case and spaces count). Each JSON document is parsed once.
     """
     m = drop_copies(t.measurements.filter(F.col("provider") == provider)
-                    .select("id", "member_id", "date", "data"), ["id"])
+                    .select("id", "member_id", "provider", "date", "data"), ["id"])
+    return body_metrics(m, provider).drop("provider")
+
+
+def body_metrics(readings: DataFrame, provider: str = C.BODY_PROVIDER) -> DataFrame:
+    """Row-wise part of the InBody typing: keep `provider` rows and add one typed column per
+    metric in place of `data`. Works on batch and streaming readings alike."""
     doc = J.parse("data")
-    return m.select("id", "member_id", "date",
-                    *[J.plain_decimal_at(doc, f"$.{k}").alias(k) for k in C.BODY_METRICS])
+    keep = [c for c in readings.columns if c != "data"]
+    return (readings.filter(F.col("provider") == provider)
+            .select(*keep, *[J.plain_decimal_at(doc, f"$.{k}").alias(k) for k in C.BODY_METRICS]))
 
 
 @job

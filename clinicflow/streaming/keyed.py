@@ -1,0 +1,89 @@
+"""A Parquet table kept current per key by the micro-batches of a stream.
+
+Plain Parquet has no MERGE, so the table is an append-only change log read with
+merge-on-read: every micro-batch writes the rows of the keys it touched to its own folder,
+named by the batch id, and a reader keeps, for each key, the rows of the newest batch that
+wrote it. A key may own several rows (a bill with two full returns), and a batch replaces all
+of them at once.
+
+Writing batch N always overwrites folder N, so a batch replayed after a failure leaves the
+same table (the stream's own checkpoint replays exactly the same input and state). Readers
+look only at folders whose write finished. `compact()` folds the log into a new base so reads
+stay cheap on a long-running stream.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from clinicflow.sources import storage
+
+BATCH = "_batch"
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = list(key)
+        self.schema = schema
+
+    # Layout: base=<last batch folded in>/ holds a full table; changes/batch=<id>/ one batch.
+    def _base_dirs(self) -> list[tuple[int, str]]:
+        out = []
+        for d in storage.list_dirs(self.spark, self.root):
+            if d.startswith("base=") and storage.committed(self.spark, f"{self.root}/{d}"):
+                out.append((int(d.split("=", 1)[1]), f"{self.root}/{d}"))
+        return sorted(out)
+
+    def _change_dirs(self) -> list[tuple[int, str]]:
+        changes = f"{self.root}/changes"
+        out = []
+        for d in storage.list_dirs(self.spark, changes):
+            if d.startswith("batch=") and storage.committed(self.spark, f"{changes}/{d}"):
+                out.append((int(d.split("=", 1)[1]), f"{changes}/{d}"))
+        return sorted(out)
+
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema.fields, StructField(BATCH, LongType(), False)])
+
+    def has_base(self) -> bool:
+        return bool(self._base_dirs())
+
+    def write_base(self, rows: DataFrame, upto: int = -1) -> None:
+        """Write a full table as the base holding every batch up to `upto`."""
+        path = f"{self.root}/base={upto:012d}" if upto >= 0 else f"{self.root}/base=-1"
+        (rows.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(upto).cast("long"))
+         .write.mode("overwrite").parquet(path))
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Replace the rows of every key present in `rows` (the micro-batch `batch_id`)."""
+        path = f"{self.root}/changes/batch={batch_id:012d}"
+        (rows.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").parquet(path))
+
+    def current(self) -> DataFrame:
+        """The table as of the newest finished batch: per key, the newest batch's rows."""
+        bases = self._base_dirs()
+        start = bases[-1][0] if bases else None
+        paths = [bases[-1][1]] if bases else []
+        paths += [p for b, p in self._change_dirs() if start is None or b > start]
+        stored = self._stored_schema()
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        log = self.spark.read.schema(stored).parquet(*paths)
+        newest = F.max(BATCH).over(Window.partitionBy(*self.key))
+        return (log.withColumn("_newest", newest).filter(F.col(BATCH) == F.col("_newest"))
+                .select(*self.schema.fieldNames()))
+
+    def compact(self) -> None:
+        """Fold the finished batches into a new base; older folders stay for running readers."""
+        changes = self._change_dirs()
+        if not changes:
+            return
+        upto = changes[-1][0]
+        self.write_base(self.current(), upto)
