@@ -1,10 +1,13 @@
 """Nearest-in-time and as-of lookups without a per-anchor join.
 
-A lateral "ORDER BY |distance| LIMIT 1" per anchor costs anchors x readings per key. Instead,
-readings are first reduced to one candidate per key and date (a map-side aggregation, so a
-member with a huge share of readings shrinks to at most one row per calendar day). Anchors and
-the reduced readings are then unioned and sorted once per key; a running `last` gives the
-closest candidate at or before each anchor and a reverse running `first` the closest after.
+A lateral "ORDER BY |distance| LIMIT 1" per anchor costs anchors x readings per key. Here the
+answer depends only on an anchor's key and day, so both sides are first reduced to days:
+readings to one candidate per key and day (a map-side aggregation), anchors to their distinct
+(key, day) pairs. The two day lists are unioned and sorted once per key; a running `last`
+gives the closest candidate at or before each anchor day and a reverse running `first` the
+closest after. A window partition therefore holds at most two rows per calendar day of one
+key, however many readings or anchors that key owns, and the result joins back to the
+anchors on (key, day), which spreads even a hot key over its days.
 """
 
 from __future__ import annotations
@@ -15,96 +18,106 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _reduce_per_day(readings: DataFrame, key: str, date: str, rid: str,
+def _fields(reading_id: str, reading_date: str, payload: Sequence[str]) -> list[str]:
+    return [reading_id, reading_date, *[c for c in payload if c not in (reading_id, reading_date)]]
+
+
+def _day_candidates(readings: DataFrame, key: str, date: str, rid: str,
                     payload: Sequence[str], prefer_high_id: bool) -> DataFrame:
-    """One candidate per (key, date): the lowest (or highest) reading id of that day."""
-    cols = [rid, *[c for c in payload if c != rid]]
+    """One candidate per (key, day) as struct `_r` (id, date, payload): the lowest (or highest)
+    reading id of that day. The undated readings of a key form one (key, NULL) group."""
     agg = F.max if prefer_high_id else F.min
+    cols = [F.col(c) for c in _fields(rid, date, payload)]
     return (readings.filter(F.col(key).isNotNull())
-            .groupBy(key, date)
-            .agg(agg(F.struct(*[F.col(c) for c in cols])).alias("_r")))
+            .groupBy(F.col(key).alias("_k"), F.col(date).alias("_d"))
+            .agg(agg(F.struct(*cols)).alias("_r")))
 
 
-def nearest_by_date(anchors: DataFrame, readings: DataFrame, *, anchor_key: str,
-                    anchor_date: str, anchor_id: str, reading_key: str, reading_date: str,
-                    reading_id: str, payload: Sequence[str], out: str = "r") -> DataFrame:
-    """Attach to each anchor the reading of the same key nearest in days.
+def _anchor_days(days: DataFrame, key: str, date: str, candidates: DataFrame,
+                 dated_only: bool) -> DataFrame:
+    """Distinct (key, day) anchor rows shaped like the candidates, tagged `_kind` 1."""
+    d = days.select(F.col(key).alias("_k"), F.col(date).alias("_d")).filter(F.col("_k").isNotNull())
+    if dated_only:
+        d = d.filter(F.col("_d").isNotNull())
+    return d.distinct().select("_k", "_d", F.lit(1).alias("_kind"),
+                               F.lit(None).cast(candidates.schema["_r"].dataType).alias("_r"))
+
+
+def nearest_days(days: DataFrame, readings: DataFrame, *, key: str, date: str,
+                 reading_key: str, reading_date: str, reading_id: str,
+                 payload: Sequence[str], out: str = "r") -> DataFrame:
+    """For each distinct (`key`, `date`) of `days`, the reading of that key nearest in days.
 
     Order of preference: smallest absolute distance in days, then the earlier date, then the
-    lower reading id; undated readings come after every dated one. An anchor with a NULL date
-    takes its key's earliest dated reading. A NULL anchor key matches nothing. The chosen
-    reading is returned whole as struct column `out` (NULL when the key has no reading).
-    `anchor_id` must identify anchor rows uniquely.
+    lower reading id; undated readings come after every dated one. A NULL anchor date takes
+    the key's earliest dated reading; a NULL key matches nothing. Returns columns `_k`, `_d`
+    and the chosen reading as struct `out` (id, date, payload), NULL when the key has none.
     """
-    day = _reduce_per_day(readings.filter(F.col(reading_date).isNotNull()), reading_key,
-                          reading_date, reading_id, [reading_date, *payload], False)
-    undated = (readings.filter(F.col(reading_date).isNull() & F.col(reading_key).isNotNull())
-               .groupBy(reading_key)
-               .agg(F.min(F.struct(*[F.col(c) for c in
-                                     [reading_id, reading_date, *payload]])).alias("_u")))
-    earliest = day.groupBy(reading_key).agg(F.min(F.struct(
-        F.col(reading_date).alias("_d"), F.col("_r"))).alias("_e"))
-
-    a = anchors.select(F.col(anchor_id).alias("_nid"), F.col(anchor_key).alias("_k"),
-                       F.col(anchor_date).alias("_d"))
-    dated_anchors = a.filter(F.col("_k").isNotNull() & F.col("_d").isNotNull())
-    stream = (dated_anchors.select("_k", "_d", F.lit(1).alias("_kind"), "_nid",
-                                   F.lit(None).alias("_r"))
-              .unionByName(day.select(F.col(reading_key).alias("_k"),
-                                      F.col(reading_date).alias("_d"), F.lit(0).alias("_kind"),
-                                      F.lit(None).cast(a.schema["_nid"].dataType).alias("_nid"),
-                                      F.col("_r"))))
+    cand = _day_candidates(readings, reading_key, reading_date, reading_id, payload, False)
+    stream = _anchor_days(days, key, date, cand, dated_only=False).unionByName(
+        cand.select("_k", "_d", F.lit(0).alias("_kind"),
+                    F.when(F.col("_d").isNotNull(), F.col("_r")).alias("_r"),
+                    F.when(F.col("_d").isNull(), F.col("_r")).alias("_u")),
+        allowMissingColumns=True)
+    # NULL days sort first, so an undated anchor's "after" is the key's earliest dated reading.
     w = Window.partitionBy("_k").orderBy("_d", "_kind")
     before = F.last("_r", ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     after = F.first("_r", ignorenulls=True).over(
         w.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    picked = (stream.select("_nid", "_kind", "_d", before.alias("_b"), after.alias("_a"))
-              .filter("_kind = 1")
-              .select("_nid", F.when(
-                  F.col("_a").isNull() | (F.col("_b").isNotNull() & (
-                      F.datediff("_d", F.col("_b")[reading_date])
-                      <= F.datediff(F.col("_a")[reading_date], "_d"))), F.col("_b"))
-                  .otherwise(F.col("_a")).alias("_dated")))
-
-    undated_anchors = a.filter(F.col("_k").isNotNull() & F.col("_d").isNull())
-    no_date_pick = (undated_anchors.join(earliest, undated_anchors["_k"] == earliest[reading_key],
-                                         "left")
-                    .select("_nid", F.col("_e._r").alias("_dated")))
-    chosen = picked.unionByName(no_date_pick)
-    fields = [reading_id, reading_date, *[c for c in payload if c not in (reading_id, reading_date)]]
-    keyed = a.filter(F.col("_k").isNotNull()).join(chosen, "_nid", "left")
-    keyed = keyed.join(undated, keyed["_k"] == undated[reading_key], "left")
-    best = F.when(F.col("_dated").isNotNull(),
-                  F.struct(*[F.col("_dated")[c].alias(c) for c in fields])).otherwise(
-        F.when(F.col("_u").isNotNull(), F.struct(*[F.col("_u")[c].alias(c) for c in fields])))
-    result = keyed.select("_nid", best.alias(out))
-    return anchors.join(result, anchors[anchor_id] == result["_nid"], "left").drop(result["_nid"])
+    undated = F.min("_u").over(w.rowsBetween(Window.unboundedPreceding,
+                                             Window.unboundedFollowing))
+    picked = (stream.select("_k", "_d", "_kind", before.alias("_b"), after.alias("_a"),
+                            undated.alias("_u"))
+              .filter(F.col("_kind") == 1))
+    take_before = F.col("_a").isNull() | (F.col("_b").isNotNull() & (
+        F.datediff("_d", F.col("_b")[reading_date])
+        <= F.datediff(F.col("_a")[reading_date], "_d")))
+    dated = F.when(take_before, F.col("_b")).otherwise(F.col("_a"))
+    return picked.select("_k", "_d", F.coalesce(dated, F.col("_u")).alias(out))
+
+
+def latest_days(days: DataFrame, readings: DataFrame, *, key: str, date: str,
+                reading_key: str, reading_date: str, reading_id: str,
+                payload: Sequence[str], out: str = "r") -> DataFrame:
+    """For each distinct dated (`key`, `date`) of `days`, the reading of that key with the
+    latest date on or before it (equal dates go to the higher reading id), as struct `out`."""
+    cand = _day_candidates(readings.filter(F.col(reading_date).isNotNull()), reading_key,
+                           reading_date, reading_id, payload, True)
+    stream = _anchor_days(days, key, date, cand, dated_only=True).unionByName(
+        cand.select("_k", "_d", F.lit(0).alias("_kind"), "_r"))
+    w = (Window.partitionBy("_k").orderBy("_d", "_kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (stream.select("_k", "_d", "_kind", F.last("_r", ignorenulls=True).over(w).alias(out))
+            .filter(F.col("_kind") == 1).drop("_kind"))
+
+
+def attach_days(anchors: DataFrame, found: DataFrame, anchor_key: str, anchor_date: str,
+                ) -> DataFrame:
+    """Left-join a per-(key, day) result of `nearest_days` or `latest_days` to the anchors."""
+    cond: Column = ((anchors[anchor_key] == found["_k"])
+                    & anchors[anchor_date].eqNullSafe(found["_d"]))
+    return anchors.join(found, cond, "left").drop("_k", "_d")
+
+
+def nearest_by_date(anchors: DataFrame, readings: DataFrame, *, anchor_key: str,
+                    anchor_date: str, reading_key: str, reading_date: str, reading_id: str,
+                    payload: Sequence[str], out: str = "r") -> DataFrame:
+    """Attach to each anchor the reading of the same key nearest in days (see `nearest_days`)."""
+    found = nearest_days(anchors, readings, key=anchor_key, date=anchor_date,
+                         reading_key=reading_key, reading_date=reading_date,
+                         reading_id=reading_id, payload=payload, out=out)
+    return attach_days(anchors, found, anchor_key, anchor_date)
 
 
 def latest_on_or_before(anchors: DataFrame, readings: DataFrame, *, anchor_key: str,
-                        anchor_date: str, anchor_id: str, reading_key: str,
-                        reading_date: str, reading_id: str, payload: Sequence[str],
-                        out: str = "r") -> DataFrame:
+                        anchor_date: str, reading_key: str, reading_date: str,
+                        reading_id: str, payload: Sequence[str], out: str = "r") -> DataFrame:
     """As-of lookup: the reading of the same key with the latest date on or before the anchor's.
 
     Equal dates go to the higher reading id. Anchors without such a reading get NULL `out`.
     """
-    day = _reduce_per_day(readings.filter(F.col(reading_date).isNotNull()), reading_key,
-                          reading_date, reading_id, [reading_date, *payload], True)
-    a = anchors.select(F.col(anchor_id).alias("_nid"), F.col(anchor_key).alias("_k"),
-                       F.col(anchor_date).alias("_d"))
-    stream = (a.filter(F.col("_k").isNotNull() & F.col("_d").isNotNull())
-              .select("_k", "_d", F.lit(1).alias("_kind"), "_nid", F.lit(None).alias("_r"))
-              .unionByName(day.select(F.col(reading_key).alias("_k"),
-                                      F.col(reading_date).alias("_d"), F.lit(0).alias("_kind"),
-                                      F.lit(None).cast(a.schema["_nid"].dataType).alias("_nid"),
-                                      "_r")))
-    w = (Window.partitionBy("_k").orderBy("_d", "_kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    fields = [reading_id, reading_date, *[c for c in payload if c not in (reading_id, reading_date)]]
-    picked = (stream.select("_nid", "_kind", F.last("_r", ignorenulls=True).over(w).alias("_b"))
-              .filter("_kind = 1")
-              .select("_nid", F.when(F.col("_b").isNotNull(), F.struct(
-                  *[F.col("_b")[c].alias(c) for c in fields])).alias(out)))
-    return anchors.join(picked, anchors[anchor_id] == picked["_nid"], "left").drop(picked["_nid"])
+    found = latest_days(anchors, readings, key=anchor_key, date=anchor_date,
+                        reading_key=reading_key, reading_date=reading_date,
+                        reading_id=reading_id, payload=payload, out=out)
+    return attach_days(anchors, found, anchor_key, anchor_date)

@@ -96,7 +96,7 @@ def nearest_reading_per_visit(t: Tables) -> DataFrame:
                 .filter(F.col("member_id").isNotNull() & F.col("date").isNotNull())
                 .select("id", "member_id", "date", "weight", "bmi"))
     joined = nearest_by_date(visits, readings, anchor_key="client_id", anchor_date="date",
-                             anchor_id="id", reading_key="member_id", reading_date="date",
+                             reading_key="member_id", reading_date="date",
                              reading_id="id", payload=["weight", "bmi"])
     return joined.select(
         F.col("id").alias("visit_id"), "client_id", F.col("date").alias("visit_date"),

@@ -267,7 +267,7 @@ def asof_weight_at_initial(t: Tables, since: str = C.RENEWAL_SINCE,
          .filter(F.col("category") == C.INITIAL_PACKAGE)
          .select("root_order_id", "client_id", "order_date"))
     j = latest_on_or_before(p, valid_weights(t), anchor_key="client_id", anchor_date="order_date",
-                            anchor_id="root_order_id", reading_key="member_id",
+                            reading_key="member_id",
                             reading_date="date", reading_id="id", payload=["weight"])
     return j.select("root_order_id", "client_id", "order_date", F.col("r.id").alias("reading_id"),
                     F.col("r.date").alias("reading_date"), F.col("r.weight").alias("weight"))
