@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions import json as J
@@ -19,6 +19,7 @@ from clinicflow.functions.time import date_lit, local_date, local_time, month_st
 from clinicflow.operators.dedupe import drop_copies
 from clinicflow.operators.ranking import priority
 from clinicflow.plans import config as C
+from clinicflow.session import shared
 from clinicflow.sources.tables import Tables, job
 
 RECONCILED = ("client_id", "state", "client_label", "doctor", "user_id", "service_name", "day",
@@ -137,22 +138,32 @@ def first_followup_days(t: Tables, as_of: str = C.AS_OF, months: int = C.FUNNEL_
     """One encounter per client and day at allowed branches, with the client's first follow-up
     day on or after their first day at an allowed branch.
 
-    Two per-client aggregations replace the quadratic self-join on later days.
+    The reconciled rows are reduced once to one row per client and day (the day's kept
+    encounter and whether it had a follow-up); the first allowed day and the first follow-up
+    day are then per-client minimums over those day rows. A client's window holds at most one
+    row per day, however many encounters the client has.
     """
     r = visit_order_reconciliation(t, as_of, months, excluded_clients)
-    allowed = ~F.col("branch_id").isin(*excluded_branches)
-    start = r.groupBy("client_id").agg(F.min(F.when(allowed, F.col("day"))).alias("_start"))
-    day1 = (r.filter(F.coalesce(is_followup(F.col("service_name")), F.lit(False)))
-            .select("client_id", "day").join(start, "client_id")
-            .filter(F.col("day") >= F.col("_start"))
-            .groupBy("client_id").agg(F.min("day").alias("day1")))
+    allowed = F.coalesce(~F.col("branch_id").isin(*excluded_branches), F.lit(False))
+    followup = F.coalesce(is_followup(F.col("service_name")), F.lit(False))
     rest = [c for c in RECONCILED if c not in ("client_id", "day")]
     key = F.struct(F.col("user_id").isNull().alias("_nu"), F.col("user_id").alias("_u"),
                    priority(F.col("category"), C.FUNNEL_PRIORITY).alias("_p"),
                    *_nulls_last(rest), F.struct(*rest).alias("_row"))
-    kept = (r.filter(allowed).groupBy("client_id", "day").agg(F.min(key).alias("_k"))
-            .select("client_id", "day", "_k._row.*"))
-    return kept.join(day1, "client_id", "left").select(*RECONCILED, "day1")
+    days = r.groupBy("client_id", "day").agg(F.min(F.when(allowed, key)).alias("_k"),
+                                             F.max(followup).alias("_f"))
+    client = Window.partitionBy("client_id")
+    days = days.withColumn("_start", F.min(F.when(F.col("_k").isNotNull(), F.col("day")))
+                           .over(client))
+    days = days.withColumn("day1", F.min(F.when(F.col("_f") & (F.col("day") >= F.col("_start")),
+                                                F.col("day"))).over(client))
+    return (days.filter(F.col("_k").isNotNull())
+            .select("client_id", "day", "_k._row.*", "day1").select(*RECONCILED, "day1"))
+
+
+def _shared_followup_days(t: Tables, as_of: str, excluded_clients: Sequence[int]) -> DataFrame:
+    """`first_followup_days`, written once for the report branches that each read it."""
+    return shared(first_followup_days(t, as_of, excluded_clients=excluded_clients))
 
 
 def _first_visit_window(as_of: str) -> Column:
@@ -190,7 +201,7 @@ def first_visit_outcomes(t: Tables, as_of: str = C.AS_OF,
                          excluded_clients: Sequence[int] = ()) -> DataFrame:
     """First-visit clients per branch, doctor and month: package buyers, lab-first clients and
     consultation-only clients. Distinct counts are reduced to per-client flags first."""
-    return _outcomes(first_followup_days(t, as_of, excluded_clients=excluded_clients), as_of)
+    return _outcomes(_shared_followup_days(t, as_of, excluded_clients), as_of)
 
 
 def _conversions(ff: DataFrame, days: int = C.FOLLOWUP_WINDOW_DAYS) -> DataFrame:
@@ -220,7 +231,7 @@ def _conversions(ff: DataFrame, days: int = C.FOLLOWUP_WINDOW_DAYS) -> DataFrame
 def followup_conversions(t: Tables, as_of: str = C.AS_OF,
                          excluded_clients: Sequence[int] = ()) -> DataFrame:
     """Clients buying an initial package within 30 days of their first follow-up."""
-    return _conversions(first_followup_days(t, as_of, excluded_clients=excluded_clients))
+    return _conversions(_shared_followup_days(t, as_of, excluded_clients))
 
 
 def _unattributed(outcomes: DataFrame) -> DataFrame:
@@ -260,7 +271,7 @@ def _rates(t: Tables, ff: DataFrame, as_of: str) -> DataFrame:
 def conversion_rates(t: Tables, as_of: str = C.AS_OF,
                      excluded_clients: Sequence[int] = ()) -> DataFrame:
     """After-lab, after-consultation and overall package conversion per branch, doctor, month."""
-    return _rates(t, first_followup_days(t, as_of, excluded_clients=excluded_clients), as_of)
+    return _rates(t, _shared_followup_days(t, as_of, excluded_clients), as_of)
 
 
 @job

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     # Streaming dedupe and aggregation state on local disk (RocksDB), not the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Remove the files of reliable checkpoints once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -55,3 +57,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def shared(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the checkpoint folder and read it back with no lineage.
+
+    For an intermediate that several branches of one report read: each branch would otherwise
+    recompute it, with differently pruned columns, so Spark could not reuse the work. The
+    written copy also survives lost executors, unlike a cached one.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
