@@ -16,6 +16,7 @@ from clinicflow.operators.ranking import priority
 from clinicflow.plans import config as C
 from clinicflow.plans.billing.jobs import settled_root_orders
 from clinicflow.plans.readings.jobs import valid_weights
+from clinicflow.session import shared
 from clinicflow.sources.tables import Tables, job
 
 INITIAL_KEY = ("initial_root_order_id", "initial_class_started_at", "initial_class_finished_at")
@@ -94,6 +95,12 @@ def treatment_effective_start(t: Tables, since: str = C.RENEWAL_SINCE,
                     eff.alias("effective_start"))
 
 
+def _shared_starts(t: Tables, since: str, excluded_branches: Sequence[int]) -> DataFrame:
+    """`treatment_effective_start`, written once: initials, renewals and the chain fold each
+    read it, and would otherwise repeat the settlement and category work for every read."""
+    return shared(treatment_effective_start(t, since, excluded_branches))
+
+
 def _initials(eff: DataFrame) -> DataFrame:
     return eff.filter(F.col("category") == C.INITIAL_PACKAGE).select(
         F.col("root_order_id").alias("initial_root_order_id"),
@@ -139,7 +146,7 @@ def renewal_assignment(t: Tables, since: str = C.RENEWAL_SINCE,
                        excluded_branches: Sequence[int] = C.RENEWAL_EXCLUDED_BRANCHES
                        ) -> DataFrame:
     """Each renewal day with the initial package it renews."""
-    return assign_renewals(treatment_effective_start(t, since, excluded_branches))
+    return assign_renewals(_shared_starts(t, since, excluded_branches))
 
 
 def chain_depths(eff: DataFrame, max_depth: int = C.RENEWAL_MAX_DEPTH,
@@ -182,7 +189,7 @@ def renewal_chain_depths(t: Tables, since: str = C.RENEWAL_SINCE,
                          max_depth: int = C.RENEWAL_MAX_DEPTH,
                          months: int = C.RENEWAL_WINDOW_MONTHS) -> DataFrame:
     """For each initial package, the earliest renewal reachable at each chain depth."""
-    return chain_depths(treatment_effective_start(t, since, excluded_branches), max_depth, months)
+    return chain_depths(_shared_starts(t, since, excluded_branches), max_depth, months)
 
 
 def flags_from(eff: DataFrame, max_depth: int = C.RENEWAL_MAX_DEPTH,
@@ -207,7 +214,7 @@ def renewal_flags(t: Tables, since: str = C.RENEWAL_SINCE,
 
     A path of n steps has prefixes of every shorter length, so flag n is (deepest >= n).
     """
-    return flags_from(treatment_effective_start(t, since, excluded_branches), max_depth, months)
+    return flags_from(_shared_starts(t, since, excluded_branches), max_depth, months)
 
 
 def stage_retention(flags: DataFrame, by: Column, name: str,
