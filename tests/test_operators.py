@@ -98,3 +98,37 @@ def test_payload_travels_with_the_chosen_reading(spark):
     row = nearest_by_date(a, r, anchor_key="k", anchor_date="d", reading_key="member",
                           reading_date="day", reading_id="rid", payload=["weight"]).first()
     assert (row.r.rid, row.r.day, row.r.weight) == (12, BASE + dt.timedelta(days=1), 82)
+
+
+def _neighbour_rows(seed: int):
+    # Generated for the test: few keys (one owning most rows), several rows per day, NULL keys
+    # and NULL values.
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(400):
+        r = rnd.random()
+        k = None if r < 0.05 else (1 if r < 0.6 else rnd.randint(2, 5))
+        ts = dt.datetime(2025, 1, 1) + dt.timedelta(hours=rnd.randint(0, 24 * 6))
+        v = None if rnd.random() < 0.1 else rnd.choice("abc")
+        rows.append((k, ts, i, v))
+    return rows
+
+
+@pytest.mark.parametrize("previous", [True, False])
+def test_neighbour_value_matches_sorted_scan(spark, previous):
+    from pyspark.sql import functions as F
+
+    from clinicflow.operators.sequence import neighbour_value
+
+    rows = _neighbour_rows(7)
+    df = spark.createDataFrame(rows, "k int, ts timestamp_ntz, id int, v string")
+    got = neighbour_value(df, ["k"], ["ts", "id"], F.to_date("ts"), "v", "nb", previous)
+    result = {r.id: r.nb for r in got.collect()}
+    assert len(result) == len(rows) == got.count()
+    want = {}
+    for key in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
+        for i, r in enumerate(seq):
+            j = i - 1 if previous else i + 1
+            want[r[2]] = seq[j][3] if 0 <= j < len(seq) else None
+    assert result == want
