@@ -7,9 +7,10 @@ and a job of (spark, location) that streams the table under `location` to comple
 
 Restart safety comes from Spark: the checkpoint records which files each micro-batch read and
 the state after it. Plain appends go to the file sink, whose commit log makes them
-exactly-once; keyed results go to a `KeyedTable`, where a replayed batch overwrites its own
-folder. Repeated details, rows and readings are removed by streaming state keyed on their ids,
-not by watermarks: late rows are accepted whatever their lag, so state cannot be aged out.
+exactly-once; keyed results go to a `KeyedTable`, where a replayed batch writes another
+attempt of the same rows and readers take one. Repeated details, rows and readings are
+removed by streaming state keyed on their ids, not by watermarks: late rows are accepted
+whatever their lag, so state cannot be aged out.
 Use the RocksDB state store (the session helper sets it) so that state lives on local disk
 and in the checkpoint rather than in executor memory.
 """

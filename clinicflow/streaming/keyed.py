@@ -6,14 +6,16 @@ named by the batch id, and a reader keeps, for each key, the rows of the newest
 wrote it. A key may own several rows (a bill with two full returns), and a batch replaces all
 of them at once.
 
-Writing batch N always overwrites folder N, so a batch replayed after a failure leaves the
-same table (the stream's own checkpoint replays exactly the same input and state). Readers
-look only at folders whose write finished. `compact()` folds the log into a new base so reads
-stay cheap on a long-running stream.
+Every write goes to a new attempt folder inside its batch folder and nothing is ever
+overwritten or deleted. A batch replayed after a failure writes a second attempt with the same
+rows (the stream's checkpoint replays exactly the same input and state), and readers take one
+finished attempt per batch, so the table is the same either way. `compact()` folds the log
+into a new base so reads stay cheap on a long-running stream.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,21 +34,31 @@ class KeyedTable:
         self.key = list(key)
         self.schema = schema
 
-    # Layout: base=<last batch folded in>/ holds a full table; changes/batch=<id>/ one batch.
-    def _base_dirs(self) -> list[tuple[int, str]]:
+    # Layout: base=<last batch folded in>/attempt=<id>/ holds a full table;
+    # changes/batch=<id>/attempt=<id>/ holds one batch.
+    def _finished(self, folder: str, prefix: str) -> list[tuple[int, str]]:
+        """(number, path of its first finished attempt) for each `prefix=<number>` folder."""
         out = []
-        for d in storage.list_dirs(self.spark, self.root):
-            if d.startswith("base=") and storage.committed(self.spark, f"{self.root}/{d}"):
-                out.append((int(d.split("=", 1)[1]), f"{self.root}/{d}"))
+        for d in storage.list_dirs(self.spark, folder):
+            if not d.startswith(prefix + "="):
+                continue
+            attempts = [a for a in storage.list_dirs(self.spark, f"{folder}/{d}")
+                        if a.startswith("attempt=")
+                        and storage.committed(self.spark, f"{folder}/{d}/{a}")]
+            if attempts:
+                out.append((int(d.split("=", 1)[1]), f"{folder}/{d}/{attempts[0]}"))
         return sorted(out)
 
+    def _base_dirs(self) -> list[tuple[int, str]]:
+        return self._finished(self.root, "base")
+
     def _change_dirs(self) -> list[tuple[int, str]]:
-        changes = f"{self.root}/changes"
-        out = []
-        for d in storage.list_dirs(self.spark, changes):
-            if d.startswith("batch=") and storage.committed(self.spark, f"{changes}/{d}"):
-                out.append((int(d.split("=", 1)[1]), f"{changes}/{d}"))
-        return sorted(out)
+        return self._finished(f"{self.root}/changes", "batch")
+
+    def _write(self, rows: DataFrame, folder: str, batch: int) -> None:
+        path = f"{folder}/attempt={uuid.uuid4().hex}"
+        (rows.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch).cast("long"))
+         .write.mode("errorifexists").parquet(path))
 
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema.fields, StructField(BATCH, LongType(), False)])
@@ -56,15 +68,11 @@ class KeyedTable:
 
     def write_base(self, rows: DataFrame, upto: int = -1) -> None:
         """Write a full table as the base holding every batch up to `upto`."""
-        path = f"{self.root}/base={upto:012d}" if upto >= 0 else f"{self.root}/base=-1"
-        (rows.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(upto).cast("long"))
-         .write.mode("overwrite").parquet(path))
+        self._write(rows, f"{self.root}/base={upto:012d}", upto)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Replace the rows of every key present in `rows` (the micro-batch `batch_id`)."""
-        path = f"{self.root}/changes/batch={batch_id:012d}"
-        (rows.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(path))
+        self._write(rows, f"{self.root}/changes/batch={batch_id:012d}", batch_id)
 
     def current(self) -> DataFrame:
         """The table as of the newest finished batch: per key, the newest batch's rows."""
