@@ -111,7 +111,8 @@ def _initials(eff: DataFrame) -> DataFrame:
 
 def assign_renewals(eff: DataFrame) -> DataFrame:
     """Attach each renewal day to the latest initial of the same client and doctor on or
-    before it, as an as-of pass over one sort per (client, doctor) instead of a pair join."""
+    before it, as an as-of pass over one sort per (client, doctor) instead of a pair join.
+    Both sides are reduced to one row per day first, so the sort is bounded by the calendar."""
     initials = _initials(eff).filter(F.col("user_id").isNotNull())
     renewals = eff.filter(F.col("category").isin(C.RENEWAL_PACKAGE, C.RENEWAL_OFFLINE)
                           & F.col("user_id").isNotNull())
@@ -122,8 +123,11 @@ def assign_renewals(eff: DataFrame) -> DataFrame:
                     F.col("initial_class_started_at").isNull().alias("n"),
                     F.col("initial_class_started_at").alias("s"),
                     F.col("initial_class_finished_at").alias("f"))
-    stream = (initials.select("client_id", "user_id", "order_date", F.lit(0).alias("_kind"),
-                              rank.alias("_i"), F.lit(None).alias("_r"))
+    # Only a day's best initial can win the running max, so one per (client, doctor, day).
+    best_initials = initials.groupBy("client_id", "user_id", "order_date").agg(
+        F.max(rank).alias("_i"))
+    stream = (best_initials.select("client_id", "user_id", "order_date", F.lit(0).alias("_kind"),
+                                   "_i", F.lit(None).alias("_r"))
               .unionByName(day.select("client_id", "user_id", "order_date",
                                       F.lit(1).alias("_kind"),
                                       F.lit(None).cast(initials.select(rank).schema[0].dataType)
