@@ -64,6 +64,8 @@ class StreamRun:
     max_files_per_trigger: int | None = None
     available_now: bool = True
     processing_time: str | None = None
+    # Fold a keyed table's change log into a new base every this many micro-batches.
+    compact_every: int | None = 100
 
 
 def _trigger(writer, run: StreamRun):
@@ -88,6 +90,8 @@ def _start_keyed(rows: DataFrame, table: KeyedTable, run: StreamRun, batch_rows=
     """Start an update-mode query writing each micro-batch's changed keys to `table`."""
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch_rows(batch) if batch_rows else batch, batch_id)
+        if run.compact_every and batch_id > 0 and batch_id % run.compact_every == 0:
+            table.compact()
 
     w = (rows.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", run.checkpoint))

@@ -53,12 +53,15 @@ def _chunks(folder: str, name: str, parts: int, order: str) -> list[pa.Table]:
 
 
 def _run_in_steps(spark, tmp_path, folder, name, order, start, parts=4):
-    """Stream the first half of the files, stop, then the rest plus repeats; resume."""
+    """Stream the first half of the files, stop, then the rest plus repeats; resume.
+
+    Keyed tables fold their change log every second micro-batch, so compaction runs between
+    and after the stop."""
     chunks = _chunks(folder, name, parts, order)
     landing = Landing(tmp_path / "landing", name)
     run = S.StreamRun(source=str(tmp_path / "landing"), tables=folder,
                       output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ck"),
-                      max_files_per_trigger=1)
+                      max_files_per_trigger=1, compact_every=2)
     half = parts // 2
     for c in chunks[:half]:
         landing.add(c)
@@ -104,6 +107,9 @@ def test_daily_takings_resume(spark, tmp_path, source):
                         S.start_daily_takings)
     got = KeyedTable(spark, run.output, ["branch_id", "local_date"], SJ.TAKINGS_SCHEMA).current()
     assert_same(got, duck, load_sql("daily_takings_stream"))
+    # The change log was folded into bases while streaming (micro-batches 2 and 4).
+    bases = sorted(p.name for p in Path(run.output).iterdir() if p.name.startswith("base="))
+    assert bases[-2:] == ["base=000000000002", "base=000000000004"]
 
 
 def test_hourly_attendance_resume(spark, tmp_path, source):
