@@ -93,34 +93,55 @@ def funnel_order_categories(t: Tables, as_of: str = C.AS_OF, months: int = C.FUN
         F.col("_k.c").alias("category"), "doctor_name")
 
 
+def match_in_band(visits: DataFrame, orders: DataFrame) -> DataFrame:
+    """Full reconciliation of visits (`visit_id`, `client_id`, `branch_id`, `local_time`, ...)
+    with orders (`parent_order_id`, `client_id`, `branch_id`, `order_date`, ...): every pair of
+    the same client and branch whose visit falls between the midnight before the order's day
+    and the midnight after it, plus each unmatched visit and order once. Columns come back
+    prefixed `v_` and `o_`, NULL on the side that is missing.
+    """
+    vv = visits.select(*[F.col(c).alias(f"v_{c}") for c in visits.columns]).withColumn(
+        "_day", F.to_date("v_local_time"))
+    oo = orders.select(*[F.col(c).alias(f"o_{c}") for c in orders.columns])
+    day = F.col("o_order_date")
+    offered = oo.withColumn("_day", F.explode(F.array(F.date_sub(day, 1), day, F.date_add(day, 1))))
+    midnight = day.cast("timestamp_ntz")
+    band = F.col("v_local_time").between(F.timestamp_add("DAY", F.lit(-1), midnight),
+                                         F.timestamp_add("DAY", F.lit(1), midnight))
+    pairs = (vv.join(offered, [vv["v_client_id"] == offered["o_client_id"],
+                               vv["v_branch_id"] == offered["o_branch_id"],
+                               vv["_day"] == offered["_day"]])
+             .filter(band).drop("_day"))
+    lone_visits = vv.drop("_day").join(pairs.select("v_visit_id"), "v_visit_id", "left_anti")
+    lone_orders = oo.join(pairs.select("o_parent_order_id"), "o_parent_order_id", "left_anti")
+    return (pairs.unionByName(lone_visits, allowMissingColumns=True)
+            .unionByName(lone_orders, allowMissingColumns=True))
+
+
 @job
 def visit_order_reconciliation(t: Tables, as_of: str = C.AS_OF, months: int = C.FUNNEL_MONTHS,
                                excluded_clients: Sequence[int] = ()) -> DataFrame:
     """Recent visits fully reconciled with recent parent orders by client, branch and a band
     from the previous day's midnight to the next day's midnight, unmatched rows kept.
 
-    Planned as a sort-merge full outer join on (client, branch) with the band as a residual
-    condition, so only rows of the same client and branch are compared.
+    A visit in an order's band falls on the order's day, the day before, or the next day's
+    midnight, so each order is offered on those three days and matched by an equi-join on
+    (client, branch, day) with the band as a residual test. A client with a huge share of
+    visits and orders is thus spread over its days instead of being compared pair by pair in
+    one task. Unmatched visits and orders come from anti-joins on their unique ids.
     """
-    v = eligible_visits(t, as_of, months).alias("v")
-    o = funnel_order_categories(t, as_of, months).alias("o")
-    order_midnight = F.col("o.order_date").cast("timestamp_ntz")
-    cond = ((F.col("v.client_id") == F.col("o.client_id"))
-            & (F.col("v.branch_id") == F.col("o.branch_id"))
-            & F.col("v.local_time").between(F.timestamp_add("DAY", F.lit(-1), order_midnight),
-                                            F.timestamp_add("DAY", F.lit(1), order_midnight)))
-    j = v.join(o, cond, "full")
-    day = F.coalesce(F.to_date("v.local_time"), F.col("o.order_date"))
-    doctor = F.when(F.col("v.provider_name").contains(DOCTOR_TITLE),
-                    titled_name(F.col("v.provider_name"))).otherwise(F.col("o.doctor_name"))
-    out = j.select(F.coalesce("v.client_id", "o.client_id").alias("client_id"),
-                   F.col("v.state").alias("state"),
-                   last_token(F.col("v.title")).alias("client_label"), doctor.alias("doctor"),
-                   F.col("o.user_id").alias("user_id"), F.col("v.service_name").alias("service_name"),
+    j = match_in_band(eligible_visits(t, as_of, months), funnel_order_categories(t, as_of, months))
+    day = F.coalesce(F.to_date("v_local_time"), F.col("o_order_date"))
+    doctor = F.when(F.col("v_provider_name").contains(DOCTOR_TITLE),
+                    titled_name(F.col("v_provider_name"))).otherwise(F.col("o_doctor_name"))
+    out = j.select(F.coalesce("v_client_id", "o_client_id").alias("client_id"),
+                   F.col("v_state").alias("state"),
+                   last_token(F.col("v_title")).alias("client_label"), doctor.alias("doctor"),
+                   F.col("o_user_id").alias("user_id"), F.col("v_service_name").alias("service_name"),
                    day.alias("day"), month_start(day).alias("month"),
-                   F.col("v.visit_purpose").alias("visit_purpose"),
-                   F.col("o.category").alias("category"),
-                   F.coalesce("v.branch_id", "o.branch_id").alias("branch_id"))
+                   F.col("v_visit_purpose").alias("visit_purpose"),
+                   F.col("o_category").alias("category"),
+                   F.coalesce("v_branch_id", "o_branch_id").alias("branch_id"))
     out = out.filter(F.col("client_id").isNotNull())
     if excluded_clients:
         out = out.filter(~F.col("client_id").isin(*excluded_clients))
