@@ -85,9 +85,16 @@ def treatment_effective_start(t: Tables, since: str = C.RENEWAL_SINCE,
         F.col("client_id").alias("_c"), F.col("started_at").alias("class_started_at"),
         F.col("finished_at").alias("class_finished_at"))
     start_day = F.to_date("class_started_at")
-    j = p.join(cls, (p["client_id"] == cls["_c"])
+    # The month either side of a class start spans at most three calendar months, so each class
+    # is offered on those months and joined on (client, month): a client with many packages
+    # and classes is spread over months instead of compared pair by pair in one task.
+    start_month = F.trunc(start_day, "month")
+    cls = cls.withColumn("_m", F.explode(F.array(F.add_months(start_month, -1), start_month,
+                                                 F.add_months(start_month, 1))))
+    p = p.withColumn("_pm", F.trunc("order_date", "month"))
+    j = p.join(cls, (p["client_id"] == cls["_c"]) & (p["_pm"] == cls["_m"])
                & p["order_date"].between(F.add_months(start_day, -1), F.add_months(start_day, 1)),
-               "left").drop("_c")
+               "left").drop("_c", "_m", "_pm")
     eff = F.when(F.col("category") == C.INITIAL_PACKAGE, F.col("order_date")).otherwise(
         F.coalesce(start_day, F.col("order_date")))
     return j.select("root_order_id", "client_id", "user_id", "branch_id", "order_date",
