@@ -101,21 +101,28 @@ def match_in_band(visits: DataFrame, orders: DataFrame) -> DataFrame:
     prefixed `v_` and `o_`, NULL on the side that is missing.
     """
     vv = visits.select(*[F.col(c).alias(f"v_{c}") for c in visits.columns]).withColumn(
-        "_day", F.to_date("v_local_time"))
+        "_vday", F.to_date("v_local_time"))
     oo = orders.select(*[F.col(c).alias(f"o_{c}") for c in orders.columns])
-    day = F.col("o_order_date")
-    offered = oo.withColumn("_day", F.explode(F.array(F.date_sub(day, 1), day, F.date_add(day, 1))))
-    midnight = day.cast("timestamp_ntz")
+
+    def three_days(day: Column) -> Column:
+        return F.explode(F.array(F.date_sub(day, 1), day, F.date_add(day, 1)))
+
+    # An order's band touches visit days order_date - 1 .. order_date + 1, and a visit can
+    # only fall in the bands of orders dated visit_day - 1 .. visit_day + 1; offering one side
+    # on three days turns the band into an equi-join on (client, branch, day) plus the test.
+    offered_orders = oo.withColumn("_on_vday", three_days(F.col("o_order_date")))
+    offered_visits = vv.withColumn("_on_oday", three_days(F.col("_vday")))
+    midnight = F.col("o_order_date").cast("timestamp_ntz")
     band = F.col("v_local_time").between(F.timestamp_add("DAY", F.lit(-1), midnight),
                                          F.timestamp_add("DAY", F.lit(1), midnight))
-    pairs = (vv.join(offered, [vv["v_client_id"] == offered["o_client_id"],
-                               vv["v_branch_id"] == offered["o_branch_id"],
-                               vv["_day"] == offered["_day"]])
-             .filter(band).drop("_day"))
-    lone_visits = vv.drop("_day").join(pairs.select("v_visit_id"), "v_visit_id", "left_anti")
-    lone_orders = oo.join(pairs.select("o_parent_order_id"), "o_parent_order_id", "left_anti")
-    return (pairs.unionByName(lone_visits, allowMissingColumns=True)
-            .unionByName(lone_orders, allowMissingColumns=True))
+    same = ((F.col("v_client_id") == F.col("o_client_id"))
+            & (F.col("v_branch_id") == F.col("o_branch_id")))
+    on_visit_day = same & (F.col("_vday") == F.col("_on_vday")) & band
+    on_order_day = same & (F.col("o_order_date") == F.col("_on_oday")) & band
+    # Every visit with each order in its band, or alone; then the orders no visit reached.
+    visits_side = vv.join(offered_orders, on_visit_day, "left").drop("_vday", "_on_vday")
+    lone_orders = oo.join(offered_visits, on_order_day, "left_anti")
+    return visits_side.unionByName(lone_orders, allowMissingColumns=True)
 
 
 @job
@@ -128,7 +135,7 @@ def visit_order_reconciliation(t: Tables, as_of: str = C.AS_OF, months: int = C.
     midnight, so each order is offered on those three days and matched by an equi-join on
     (client, branch, day) with the band as a residual test. A client with a huge share of
     visits and orders is thus spread over its days instead of being compared pair by pair in
-    one task. Unmatched visits and orders come from anti-joins on their unique ids.
+    one task. A left join keeps unmatched visits; an anti-join adds the unmatched orders.
     """
     j = match_in_band(eligible_visits(t, as_of, months), funnel_order_categories(t, as_of, months))
     day = F.coalesce(F.to_date("v_local_time"), F.col("o_order_date"))
