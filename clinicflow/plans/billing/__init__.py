@@ -13,11 +13,12 @@ from clinicflow.plans.billing.jobs import (
     settled_root_orders,
     settlement_anomalies,
     settlement_states_from,
+    stale_outstanding_bills,
 )
 
 __all__ = [
     "bill_cash_flows", "bill_allowance_totals", "bill_settlement_states", "bill_balances",
     "settled_root_orders", "paid_order_bills", "payment_method_breakdown",
     "daily_branch_takings", "outstanding_by_branch_month", "settlement_anomalies",
-    "late_transaction_audit", "settlement_states_from",
+    "late_transaction_audit", "stale_outstanding_bills", "settlement_states_from",
 ]

@@ -6,10 +6,12 @@ instead of one per detail.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.functions.time import local_date, local_time, month_start, ntz
+from clinicflow.functions.time import date_lit, local_date, local_time, month_start, ntz, utc_bound
 from clinicflow.operators.dedupe import drop_copies
 from clinicflow.plans import config as C
 from clinicflow.sources.tables import Tables, job
@@ -182,6 +184,31 @@ def outstanding_by_branch_month(t: Tables) -> DataFrame:
                  _money(F.sum("outstanding")).alias("outstanding")))
 
 
+@job
+def stale_outstanding_bills(t: Tables, as_of: str = C.AS_OF,
+                            days: int = C.STALE_AFTER_DAYS) -> DataFrame:
+    """Balances still owed more than `days` days after their order's local creation day.
+
+    For collections follow-up: one row per bill (and each of its full returns) whose
+    outstanding amount is positive, including bills with no payment detail at all. The age cut
+    is also applied to the raw `created_at`, so only old orders leave the Parquet scan.
+    """
+    cutoff = dt.date.fromisoformat(as_of) - dt.timedelta(days=days)
+    orders = (t.clinic_orders.filter(F.col("created_at") < utc_bound(cutoff))
+              .select(F.col("id").alias("order_id"), "branch_id",
+                      local_date("created_at").alias("order_day")))
+    s = settlement_states_from(t.bills, cash_flows_from(t.bill_transactions))
+    expected = F.col("total_amount") - F.col("allowance") - F.col("return_amount")
+    owed = (s.select("bill_id", "order_id", _money(expected).alias("expected"), "received",
+                     "refunded",
+                     _money(expected - F.col("received") + F.col("refunded")).alias("outstanding"))
+            .filter(F.col("outstanding") > 0))
+    return (owed.join(orders, "order_id")
+            .select("bill_id", "order_id", "branch_id", "order_day",
+                    F.datediff(date_lit(as_of), F.col("order_day")).alias("days_open"),
+                    "expected", "received", "refunded", "outstanding"))
+
+
 @job
 def settlement_anomalies(t: Tables) -> DataFrame:
     """Bills needing review: abnormal full returns, refunds above receipts, or a stored paid

@@ -1,0 +1,30 @@
+-- Balances still owed more than 30 days after the order's local (UTC+8) creation day, as of
+-- 2026-01-01; bills without payment details count nothing received or refunded.
+WITH flows AS (
+  SELECT bill_id, sum(greatest(amount, 0)) AS received, -sum(least(amount, 0)) AS refunded
+  FROM (SELECT DISTINCT * FROM bill_transactions) WHERE transaction_type IN (0, 1)
+  GROUP BY bill_id
+), allow AS (
+  SELECT id, sum(a.amount) AS allowance
+  FROM (SELECT id, unnest(allowances) AS a FROM bills) GROUP BY id
+), rets AS (
+  SELECT id, coalesce(r, 0) AS return_amount
+  FROM (SELECT id, unnest(CASE WHEN len(returns) = 0 THEN [NULL::DECIMAL(18,2)] ELSE returns END) AS r FROM bills)
+), bal AS (
+  SELECT b.id AS bill_id, b.order_id,
+         CAST(b.total_amount - coalesce(al.allowance, 0) - r.return_amount AS DECIMAL(18,2)) AS expected,
+         CAST(coalesce(f.received, 0) AS DECIMAL(18,2)) AS received,
+         CAST(coalesce(f.refunded, 0) AS DECIMAL(18,2)) AS refunded,
+         CAST(b.total_amount - coalesce(al.allowance, 0) - r.return_amount - coalesce(f.received, 0) + coalesce(f.refunded, 0)
+              AS DECIMAL(18,2)) AS outstanding
+  FROM bills b JOIN rets r ON r.id = b.id LEFT JOIN flows f ON f.bill_id = b.id
+  LEFT JOIN allow al ON al.id = b.id
+), ord AS (
+  SELECT id AS order_id, branch_id, CAST(created_at + INTERVAL 8 HOUR AS DATE) AS order_day
+  FROM clinic_orders
+)
+SELECT bal.bill_id, bal.order_id, ord.branch_id, ord.order_day,
+       CAST(date_diff('day', ord.order_day, DATE '2026-01-01') AS INTEGER) AS days_open,
+       bal.expected, bal.received, bal.refunded, bal.outstanding
+FROM bal JOIN ord ON ord.order_id = bal.order_id
+WHERE bal.outstanding > 0 AND date_diff('day', ord.order_day, DATE '2026-01-01') > 30

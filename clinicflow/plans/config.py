@@ -98,4 +98,6 @@ RENEWAL_MAX_DEPTH = 6
 RENEWAL_WINDOW_MONTHS = 6
 FOLLOWUP_WINDOW_DAYS = 30
 LATE_HOURS = 48
+# Days after order creation from which an unpaid balance goes to collections follow-up.
+STALE_AFTER_DAYS = 30
 PDC_PERIOD_END = "2025-12-31"

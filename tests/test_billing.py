@@ -24,6 +24,7 @@ CASES = [
     ("outstanding_by_branch_month", B.outstanding_by_branch_month),
     ("settlement_anomalies", B.settlement_anomalies),
     ("late_transaction_audit", B.late_transaction_audit),
+    ("stale_outstanding_bills", B.stale_outstanding_bills),
 ]
 
 
@@ -65,3 +66,33 @@ def test_settlement_cases(spark):
     got = {r.bill_id: r.state for r in
            B.settlement_states_from(bills, B.jobs.cash_flows_from(details)).collect()}
     assert got == {i: state for i, *_, state in cases}
+
+
+def test_stale_outstanding_edges(spark, tmp_path):
+    as_of = "2026-01-01"
+    old = dt.datetime(2025, 6, 1, 3)
+    # (order id, created_at UTC, bill total, detail amounts); as_of minus 30 days is 2025-12-02.
+    cases = [
+        (1, dt.datetime(2025, 12, 1, 15, 59), 100, [50]),  # local 2025-12-01, 31 days: owed 50
+        (2, dt.datetime(2025, 12, 1, 16, 0), 100, [50]),   # local 2025-12-02, 30 days: too young
+        (3, old, 100, [100]),                               # paid in full
+        (4, old, 100, [120]),                               # overpaid
+        (5, old, 80, []),                                   # never paid: owed 80
+        (6, old, 100, [100, -40]),                          # refunded 40: owed 40
+    ]
+    orders = spark.createDataFrame(
+        [(o, None, 1, 1, 7, created.date(), created, 1, None, None, _d(tot), _d(tot), None)
+         for o, created, tot, _ in cases], SCHEMAS["clinic_orders"])
+    bills = spark.createDataFrame(
+        [(o, o, _d(tot), _d(0), [], []) for o, _, tot, _ in cases], SCHEMAS["bills"])
+    details = spark.createDataFrame(
+        [(o * 10 + k, o, o, 0 if a > 0 else 1, old, 1, "現金", _d(a), old)
+         for o, _, _, amounts in cases for k, a in enumerate(amounts)],
+        SCHEMAS["bill_transactions"])
+    for name, df in (("clinic_orders", orders), ("bills", bills), ("bill_transactions", details)):
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = {r.bill_id: (r.order_day, r.days_open, r.outstanding) for r in
+           B.stale_outstanding_bills(spark, str(tmp_path), as_of=as_of).collect()}
+    assert got == {1: (dt.date(2025, 12, 1), 31, _d(50)),
+                   5: (dt.date(2025, 6, 1), 214, _d(80)),
+                   6: (dt.date(2025, 6, 1), 214, _d(40))}
