@@ -203,6 +203,27 @@ def renewal_chain_depths(t: Tables, since: str = C.RENEWAL_SINCE,
     return chain_depths(_shared_starts(t, since, excluded_branches), max_depth, months)
 
 
+
+@job
+def renewal_chain_members(t: Tables, since: str = C.RENEWAL_SINCE,
+                          excluded_branches: Sequence[int] = C.RENEWAL_EXCLUDED_BRANCHES,
+                          max_depth: int = C.RENEWAL_MAX_DEPTH,
+                          months: int = C.RENEWAL_WINDOW_MONTHS) -> DataFrame:
+    """The renewal order that ends the earliest chain at each depth, per initial package.
+
+    Lets the retention counts be audited order by order. An initial has at most one renewal
+    per client, doctor and day, so each (initial, depth, day) names exactly one renewal order.
+    """
+    eff = _shared_starts(t, since, excluded_branches)
+    depths = chain_depths(eff, max_depth, months)
+    assigned = assign_renewals(eff).select(*INITIAL_KEY, "client_id", "user_id", "order_date",
+                                           "renewal_root_order_id")
+    cond = ([depths[k].eqNullSafe(assigned[k]) for k in INITIAL_KEY]
+            + [depths["order_date"] == assigned["order_date"]])
+    return depths.join(assigned, cond).select(
+        *[depths[k] for k in INITIAL_KEY], "client_id", "user_id", "depth",
+        depths["order_date"], "renewal_root_order_id", depths["effective_start"])
+
 def flags_from(eff: DataFrame, max_depth: int = C.RENEWAL_MAX_DEPTH,
                months: int = C.RENEWAL_WINDOW_MONTHS) -> DataFrame:
     initials = _initials(eff).select(*INITIAL_KEY, "client_id", "user_id", "branch_id")

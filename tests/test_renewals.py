@@ -79,3 +79,23 @@ def test_flags_never_rise_with_depth(spark, sf001):
     for r in RN.renewal_flags(spark, sf001).collect():
         flags = [r[f"renew_{n}"] for n in range(1, 7)]
         assert flags == sorted(flags, reverse=True)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_chain_members_round_trip(spark, request, folder):
+    """Dropping the member columns gives the depths back, and each member is an assigned renewal."""
+    where = request.getfixturevalue(folder)
+    members = RN.renewal_chain_members(spark, where).collect()
+    key = ("initial_root_order_id", "initial_class_started_at", "initial_class_finished_at")
+    depth_rows = sorted(tuple(r[c] for c in (*key, "depth", "order_date", "effective_start"))
+                        for r in RN.renewal_chain_depths(spark, where).collect())
+    assert sorted(tuple(r[c] for c in (*key, "depth", "order_date", "effective_start"))
+                  for r in members) == depth_rows
+    assigned = {tuple(r[c] for c in (*key, "client_id", "user_id", "order_date",
+                                     "renewal_root_order_id"))
+                for r in RN.renewal_assignment(spark, where).collect()}
+    for r in members:
+        assert tuple(r[c] for c in (*key, "client_id", "user_id", "order_date",
+                                    "renewal_root_order_id")) in assigned
+    if folder == "sf001":
+        assert members
