@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 SPACE = r"\t-\r \x85\xa0  -     　"
 
 #: Characters of text that one call of a text function gets at most, beyond its first text.
-SLICE_CHARS = 24_000_000
+SLICE_CHARS = 6_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -31,7 +31,7 @@ CHUNK = re.compile(rf"[^{SPACE}]+")
 SAMPLE_DOCS, SAMPLE_CHARS, DICTIONARY_BYTES = 2_000, 8_000_000, 64 << 10
 
 #: Compressed bytes after which a block ends, and cached chunks after which a worker starts anew.
-BLOCK_BYTES, MAX_CACHED = 4 << 20, 600_000
+BLOCK_BYTES, MAX_CACHED = 4 << 20, 400_000
 
 BLOCK = ("part int, block int, dictionary string, docs long, tokens long, "
          "doc_ids array<long>, offsets array<long>, counts array<long>, frames binary")
