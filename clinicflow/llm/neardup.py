@@ -36,8 +36,9 @@ SHINGLE, PERCENT = 5, 75
 #: Values in a sketch, and the share of a union sketch that linked texts have in common at least.
 KEPT, SURE = 32, 0.375
 
-#: Texts in a list whose pairs are all looked at, and shingles of one comparing task.
-SHORT_LIST, TASK_SHINGLES = 64, 2_000_000
+#: Texts in a list whose pairs are all looked at, long lists that a text is entered in (linked
+#: texts share three in four of them), and shingles of one comparing task.
+SHORT_LIST, LONG_LISTS, TASK_SHINGLES = 64, 10, 2_000_000
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                  0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
@@ -71,25 +72,31 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def candidate_links(texts: DataFrame) -> DataFrame:
-    """Edges (u, v) between digests that join every pair of linked texts in one component."""
-    kept = texts.select("digest", "n", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
+    """Edges (u, v) between text ids that join every pair of linked texts in one component.
+
+    Two texts with the same 64-bit id would only be compared in vain.
+    """
+    kept = texts.select("id", "n", F.explode("sketch").alias("value"))
     lengths = kept.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
     short = (kept.join(lengths.where(F.col("length") <= SHORT_LIST), "value")
-             .groupBy("value").agg(F.sort_array(F.collect_list(F.struct("n", "digest"))).alias("list")))
+             .groupBy("value").agg(F.sort_array(F.collect_list(F.struct("n", "id"))).alias("list")))
     pairs = short.select(F.explode(F.expr(
         f"flatten(transform(list, (x, i) -> transform(filter(slice(list, i + 2, {SHORT_LIST}), "
-        f"y -> 100 * x.n >= {PERCENT} * y.n), y -> struct(x.digest as u, y.digest as v))))")).alias("p")) \
+        f"y -> 100 * x.n >= {PERCENT} * y.n), y -> struct(x.id as u, y.id as v))))")).alias("p")) \
         .select("p.*").distinct()
-    one, two = (texts.select(F.col("digest").alias(k), F.col("sketch").alias(f"{k}_sketch")) for k in "uv")
+    # The upper halves of the hashes are enough for the estimate and keep the order.
+    halves = F.transform("sketch", lambda x: F.shiftright(x, 32).cast("int"))
+    one, two = (texts.select(F.col("id").alias(k), halves.alias(f"{k}_sketch")) for k in "uv")
     union = F.slice(F.array_sort(F.array_union("u_sketch", "v_sketch")), 1, KEPT)
     common = F.size(F.array_intersect(F.array_intersect("u_sketch", "v_sketch"), union))
     close = pairs.join(one, "u").join(two, "v").where(common >= SURE * F.size(union)).select("u", "v")
 
-    long = kept.join(lengths.where(F.col("length") > SHORT_LIST), "value").select("digest", "value", "kept")
-    full = long.groupBy("digest", "kept").agg(F.count("*").alias("n_long")).where(F.col("n_long") >= SURE * F.col("kept"))
-    long = long.join(full.select("digest"), "digest").select("digest", "value")
-    first = long.groupBy("value").agg(F.min("digest").alias("u"))
-    return close.union(long.join(first, "value").select("u", F.col("digest").alias("v")).distinct())
+    long = (kept.join(lengths.where(F.col("length") > SHORT_LIST), "value")
+            .groupBy("id", "n").agg(F.sort_array(F.collect_list("value")).alias("values"))
+            .where(F.size("values") >= SURE * F.least("n", F.lit(KEPT)))
+            .select("id", F.explode(F.slice("values", 1, LONG_LISTS)).alias("value")))
+    first = long.groupBy("value").agg(F.min("id").alias("u"))
+    return close.union(long.join(first, "value").select("u", F.col("id").alias("v")).distinct())
 
 
 def spanning_links(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
@@ -172,9 +179,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = shared(sketches(docs))
     texts = rows.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
-    texts = shared(texts)
+    texts = shared(texts.withColumn("id", F.xxhash64("digest")))
     groups = connected_components(candidate_links(texts))
-    members = texts.drop("sketch").join(groups.withColumnRenamed("node", "digest"), "digest")
+    members = texts.drop("sketch").join(groups.withColumnRenamed("node", "id"), "id")
     linked = connected_components(confirmed_links(docs, members)).withColumnRenamed("node", "digest")
     roots = texts.select("digest", "doc_id").join(linked, "digest", "left") \
         .withColumn("component", F.coalesce("component", "digest"))
