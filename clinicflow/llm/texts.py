@@ -22,12 +22,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def slices(batch: pa.RecordBatch, texts: Sequence[str | None]) -> Iterator[tuple[int, int]]:
-    """Ranges of rows whose texts have about SLICE_CHARS together, so temporary arrays stay small."""
+def slices(batch: pa.RecordBatch, texts: Sequence[str | None],
+           most: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose texts have about `most` characters together, so temporary arrays stay small."""
     start = size = 0
     for i, text in enumerate(texts):
         n = len(text) if text else 0
-        if size and size + n > SLICE_CHARS:
+        if size and size + n > most:
             yield start, i
             start, size = i, 0
         size += n
