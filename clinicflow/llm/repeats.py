@@ -30,7 +30,7 @@ from clinicflow.session import scratch_dir
 LENGTH, COVER = 50, 18
 
 #: Characters in a slice, bytes of text for each bucket, and marks that may be broadcast.
-SLICE_CHARS, BUCKET_BYTES, BROADCAST_BYTES = 800_000, 8 << 20, 64 << 20
+SLICE_CHARS, BUCKET_BYTES, BROADCAST_BYTES = 2_000_000, 16 << 20, 64 << 20
 
 #: Stands for a missing doc_id, which is earlier than none.
 NO_ID = np.iinfo(np.int64).max
@@ -85,7 +85,10 @@ def find_runs(data: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> tuple[Has
     last = np.append(np.flatnonzero(new)[1:], len(best))[np.searchsorted(np.flatnonzero(new), first)] - 1
     # The last run of a document ends where strings would reach into the next one.
     last = np.minimum(last, np.cumsum(sizes)[owner[first]] - LENGTH)
-    return hasher, Runs(first, last, suffix[at[first]], hasher(first, last + LENGTH), ids[owner[first]])
+    # Cover suffixes have small hashes; hashing them anew spreads them evenly over the buckets.
+    cover = suffix[at[first]] * np.uint64(_STEP)
+    cover = (cover ^ (cover >> np.uint64(32))) * np.uint64(_STEP)
+    return hasher, Runs(first, last, cover, hasher(first, last + LENGTH), ids[owner[first]])
 
 
 def pack_slices(docs: DataFrame, path: str) -> DataFrame:
