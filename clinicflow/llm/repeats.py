@@ -8,7 +8,7 @@ content, so strings of a long copy are settled by the names of a few runs. Where
 different documents share the cover suffix but not the name, their strings are sorted one by one.
 
 Texts are packed into slices. A slice sends each distinct key once, with its smallest doc_id,
-and gets back the smallest of all slices; so a bucket never holds a row for every copy, and no
+and learns whether another slice has an earlier one; so a bucket never holds a row for every copy, and no
 task holds more than a slice or a bucket.
 """
 
@@ -35,6 +35,9 @@ SLICE_CHARS, BUCKET_BYTES, BROADCAST_BYTES = 2_000_000, 16 << 20, 64 << 20
 #: Stands for a missing doc_id, which is earlier than none.
 NO_ID = np.iinfo(np.int64).max
 
+#: Bits of a key's mark.
+EARLIER, OPEN = 1, 2
+
 _STEP = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(5).integers(1, 1 << 63, 256).astype(np.uint64)
 
@@ -48,6 +51,10 @@ class Runs(NamedTuple):
     name: np.ndarray
     doc: np.ndarray
 
+    def keys(self) -> np.ndarray:
+        """Cover suffix and name, of 48 bits each."""
+        return np.stack([self.cover, self.name], axis=1) & np.uint64(0xFFFF_FFFF_FFFF_0000)
+
 
 class Hasher:
     """Hashes of any substrings of one byte array."""
@@ -125,29 +132,40 @@ def distinct_keys(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.nd
     return ordered[new], docs[order][new], place
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """Rows of 8-byte numbers, stored byte place by byte place, as equal high bytes then compress."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def from_planes(data: bytes, columns: int) -> np.ndarray:
+    rows = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8 * columns, -1).T)
+    return rows.view(np.uint64).reshape(-1, columns)
+
+
 def deal(number: int, keys: np.ndarray, docs: np.ndarray, buckets: int) -> Iterator[dict]:
     """The sorted distinct `keys` of a slice as one row for each bucket, by their leading part."""
     bucket = (keys[:, 0] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
     ends = np.append(np.flatnonzero(np.diff(bucket.astype(np.int64), prepend=-1)), len(keys))
     for a, b in zip(ends, ends[1:]):
-        yield {"slice": number, "bucket": int(bucket[a]), "keys": keys[a:b].tobytes(), "docs": docs[a:b].tobytes()}
+        yield {"slice": number, "bucket": int(bucket[a]), "keys": to_planes(keys[a:b]), "docs": to_planes(docs[a:b])}
 
 
 def earliest(dealt: DataFrame, columns: int) -> DataFrame:
-    """For each slice, `marks`: the smallest doc of every key sent, in all slices.
+    """For each slice, `marks`: a byte for every key sent, EARLIER if another slice has it in an earlier document.
 
-    With two columns the first is a cover suffix and the second a run's name. The mark is then
-    made negative, as -1 - doc, if the suffix has several names.
+    With two columns the first is a cover suffix and the second a run's name; the mark then has
+    OPEN if the suffix has several names.
     """
     def settle(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        keys = np.concatenate([np.frombuffer(r["keys"], np.uint64) for r in rows]).reshape(-1, columns)
-        docs = np.concatenate([np.frombuffer(r["docs"], np.int64) for r in rows])
+        rows = table.select(["keys", "docs"]).to_pylist()
+        keys = np.concatenate([from_planes(r["keys"], columns) for r in rows])
+        docs = np.concatenate([from_planes(r["docs"], 1)[:, 0] for r in rows]).view(np.int64)
         different, first, place = distinct_keys(keys, docs)
+        marks = np.where(first[place] < docs, EARLIER, 0).astype(np.uint8)
         if columns == 2:
             _, back, count = np.unique(different[:, 0], return_inverse=True, return_counts=True)
-            first = np.where(count[back] > 1, -1 - first, first)
-        marks = np.split(first[place], np.cumsum([len(r["docs"]) // 8 for r in rows])[:-1])
+            marks |= np.where(count[back] > 1, OPEN, 0).astype(np.uint8)[place]
+        marks = np.split(marks, np.cumsum([len(r["docs"]) // 8 for r in rows])[:-1])
         return pa.table({"slice": table.column("slice"), "bucket": table.column("bucket"), "marks": [m.tobytes() for m in marks]})
 
     return (dealt.groupBy("bucket").applyInArrow(settle, "slice long, bucket long, marks binary")
@@ -163,22 +181,21 @@ def with_marks(packed: DataFrame, marks: DataFrame, name: str, path: str) -> Dat
     return packed.join(F.broadcast(marks) if size <= BROADCAST_BYTES else marks, "slice", "left")
 
 
-def joined(marks: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(marks or []), np.int64)
+def marked(keys: np.ndarray, docs: np.ndarray, marks: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
+    """(in an earlier document of this or another slice, open) for every key of a slice."""
+    _, first, place = distinct_keys(keys, docs)
+    found = np.frombuffer(b"".join(marks or []), np.uint8)[place]
+    return (found & EARLIER > 0) | (first[place] < docs), found & OPEN > 0
 
 
 def settle_runs(row: dict) -> tuple[Runs, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(runs, which are repeated, string starts to look at one by one, their hashes, their docs)."""
-    data, sizes, ids = unpack(row)
-    hasher, runs = find_runs(data, sizes, ids)
-    _, _, place = distinct_keys(np.stack([runs.cover, runs.name], axis=1), runs.doc)
-    marks = joined(row["run_marks"])[place] if len(place) else np.empty(0, np.int64)
-    open_ = marks < 0
-    repeated = np.where(open_, -1 - marks, marks) < runs.doc
+    hasher, runs = find_runs(*unpack(row))
+    repeated, open_ = marked(runs.keys(), runs.doc, row["run_marks"])
     some = np.flatnonzero(open_ & ~repeated)
     count = runs.last[some] - runs.first[some] + 1
     starts = np.repeat(runs.first[some] - (np.cumsum(count) - count), count) + np.arange(count.sum())
-    return runs, repeated, starts, hasher(starts, starts + LENGTH), np.repeat(runs.doc[some], count)
+    return runs, repeated, starts, hasher(starts, starts + LENGTH)[:, None], np.repeat(runs.doc[some], count)
 
 
 def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
@@ -200,21 +217,20 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
             _, runs = find_runs(*unpack(row))
-            keys, first, _ = distinct_keys(np.stack([runs.cover, runs.name], axis=1), runs.doc)
+            keys, first, _ = distinct_keys(runs.keys(), runs.doc)
             yield from (pa.RecordBatch.from_pylist([r]) for r in deal(row["slice"], keys, first, buckets))
 
     def send_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
             _, _, _, strings, owners = settle_runs(row)
-            keys, first, _ = distinct_keys(strings[:, None], owners)
+            keys, first, _ = distinct_keys(strings, owners)
             yield from (pa.RecordBatch.from_pylist([r]) for r in deal(row["slice"], keys, first, buckets))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
             data, sizes, ids = unpack(row)
             runs, repeated, starts, strings, owners = settle_runs(row)
-            _, _, place = distinct_keys(strings[:, None], owners)
-            again = starts[joined(row["string_marks"])[place] < owners] if len(place) else starts
+            again = starts[marked(strings, owners, row["string_marks"])[0]]
             change = np.zeros(len(data) + 1, np.int32)
             np.add.at(change, np.concatenate([runs.first[repeated], again]), 1)
             np.add.at(change, np.concatenate([runs.last[repeated], again]) + LENGTH, -1)
