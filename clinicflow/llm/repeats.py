@@ -30,7 +30,7 @@ from clinicflow.session import scratch_dir
 LENGTH, COVER = 50, 18
 
 #: Characters in a slice, bytes of text for each bucket, and marks that may be broadcast.
-SLICE_CHARS, BUCKET_BYTES, BROADCAST_BYTES = 2_000_000, 16 << 20, 64 << 20
+SLICE_CHARS, BUCKET_BYTES, BROADCAST_BYTES = 700_000, 8 << 20, 64 << 20
 
 #: Stands for a missing doc_id, which is earlier than none.
 NO_ID = np.iinfo(np.int64).max
