@@ -102,7 +102,7 @@ def pack_slices(docs: DataFrame, path: str) -> DataFrame:
     """Write the texts as rows of many documents: slice, ids, sizes and bytes."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = 0
-        for batch in batches:
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
             ids, texts = batch.column(1).to_pylist(), batch.column(2).to_pylist()
             for a, b in slices(batch, texts, SLICE_CHARS):
                 data = [(t or "").encode("utf-8", "replace") for t in texts[a:b]]
