@@ -63,8 +63,10 @@ def nearest_days(days: DataFrame, readings: DataFrame, *, key: str, date: str,
     w = Window.partitionBy("_k").orderBy("_d", "_kind")
     before = F.last("_r", ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    after = F.first("_r", ignorenulls=True).over(
-        w.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # Read backwards, so that the frame only ever grows by one row.
+    back = Window.partitionBy("_k").orderBy(F.col("_d").desc_nulls_last(), F.col("_kind").desc())
+    after = F.last("_r", ignorenulls=True).over(
+        back.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     undated = F.min("_u").over(w.rowsBetween(Window.unboundedPreceding,
                                              Window.unboundedFollowing))
     picked = (stream.select("_k", "_d", "_kind", before.alias("_b"), after.alias("_a"),

@@ -189,19 +189,26 @@ def stale_outstanding_bills(t: Tables, as_of: str = C.AS_OF,
                             days: int = C.STALE_AFTER_DAYS) -> DataFrame:
     """Balances still owed more than `days` days after their order's local creation day.
 
-    For collections follow-up: one row per bill (and each of its full returns) whose
-    outstanding amount is positive, including bills with no payment detail at all. The age cut
+    For collections follow-up: one row per bill whose outstanding amount is positive after all
+    its returns, including bills with no payment detail at all; void orders owe nothing. The age cut
     is also applied to the raw `created_at`, so only old orders leave the Parquet scan.
     """
     cutoff = dt.date.fromisoformat(as_of) - dt.timedelta(days=days)
-    orders = (t.clinic_orders.filter(F.col("created_at") < utc_bound(cutoff))
+    void = F.coalesce(F.col("state") == C.VOID_ORDER_STATE, F.lit(False))
+    orders = (t.clinic_orders.filter((F.col("created_at") < utc_bound(cutoff)) & ~void)
               .select(F.col("id").alias("order_id"), "branch_id",
                       local_date("created_at").alias("order_day")))
-    s = settlement_states_from(t.bills, cash_flows_from(t.bill_transactions))
-    expected = F.col("total_amount") - F.col("allowance") - F.col("return_amount")
-    owed = (s.select("bill_id", "order_id", _money(expected).alias("expected"), "received",
-                     "refunded",
-                     _money(expected - F.col("received") + F.col("refunded")).alias("outstanding"))
+    flows = cash_flows_from(t.bill_transactions)
+    returned = F.aggregate(F.coalesce("returns", F.array()), zero(),
+                           lambda total, x: (total + F.coalesce(x, zero())).cast("decimal(18,2)"))
+    expected = (F.col("total_amount") - F.coalesce(allowance_total(F.col("allowances")), zero())
+                - returned)
+    owed = (t.bills.select(F.col("id").alias("bill_id"), "order_id", _money(expected).alias("expected"))
+            .join(flows, "bill_id", "left")
+            .select("bill_id", "order_id", "expected",
+                    F.coalesce("received", zero()).alias("received"),
+                    F.coalesce("refunded", zero()).alias("refunded"))
+            .withColumn("outstanding", _money(F.col("expected") - F.col("received") + F.col("refunded")))
             .filter(F.col("outstanding") > 0))
     return (owed.join(orders, "order_id")
             .select("bill_id", "order_id", "branch_id", "order_day",
@@ -231,9 +238,8 @@ def settlement_anomalies(t: Tables) -> DataFrame:
 @job
 def late_transaction_audit(t: Tables, hours: int = C.LATE_HOURS) -> DataFrame:
     """Payment details that arrived more than `hours` after they were paid."""
-    d = distinct_details(t.bill_transactions.select("detail_id", "bill_id", "paid_at",
-                                                    "created_at"))
-    late = d.filter(F.col("created_at") > F.timestamp_add("HOUR", F.lit(hours), F.col("paid_at")))
-    return late.select("detail_id", "bill_id", "paid_at", "created_at",
+    late = t.bill_transactions.filter(
+        F.col("created_at") > F.timestamp_add("HOUR", F.lit(hours), F.col("paid_at")))
+    return distinct_details(late.select("detail_id", "bill_id", "paid_at", "created_at")).select("detail_id", "bill_id", "paid_at", "created_at",
                        F.timestamp_diff("HOUR", F.col("paid_at"), F.col("created_at"))
                        .cast("bigint").alias("lag_hours"))

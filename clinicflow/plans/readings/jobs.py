@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions import json as J
@@ -11,6 +13,7 @@ from clinicflow.functions.time import month_start
 from clinicflow.operators.dedupe import drop_copies
 from clinicflow.operators.nearest import nearest_by_date
 from clinicflow.plans import config as C
+from clinicflow.session import scratch_dir, shared
 from clinicflow.sources.tables import Tables, job
 
 
@@ -20,9 +23,9 @@ def body_composition_readings(t: Tables, provider: str = C.BODY_PROVIDER) -> Dat
 
     Provider must match exactly (case and spaces count). Each JSON document is parsed once.
     """
-    m = drop_copies(t.measurements.filter(F.col("provider") == provider)
-                    .select("id", "member_id", "provider", "date", "data"), ["id"])
-    return body_metrics(m, provider).drop("provider")
+    m = t.measurements.select("id", "member_id", "provider", "date", "data")
+    # Repeated rows are equal, so the small typed rows are compared rather than the documents.
+    return body_metrics(m, provider).drop("provider").distinct()
 
 
 def body_metrics(readings: DataFrame, provider: str = C.BODY_PROVIDER) -> DataFrame:
@@ -39,27 +42,52 @@ def hba1c_results(t: Tables, provider: str = C.LAB_PROVIDER,
                   marker: str = C.REVIEW_MARKER) -> DataFrame:
     """HbA1c as text: plain numbers kept, empty or missing become the review marker, anything
     else keeps its text with the marker appended."""
-    m = drop_copies(t.measurements.filter(F.col("provider") == provider)
-                    .select("id", "member_id", "date", "data"), ["id"])
+    m = t.measurements.filter(F.col("provider") == provider)
     raw = J.json_text("data", "$.hba1c")
     hba1c = (F.when(raw.isNull() | (raw == ""), F.lit(marker))
              .when(is_plain_decimal(raw), raw)
              .otherwise(F.concat(raw, F.lit(marker))))
-    return m.select("id", "member_id", "date", hba1c.alias("hba1c"))
+    return m.select("id", "member_id", "date", hba1c.alias("hba1c")).distinct()
 
 
-@job
-def measurement_quarantine(t: Tables, providers: tuple[str, ...] = (C.BODY_PROVIDER,
-                                                                     C.LAB_PROVIDER)) -> DataFrame:
-    """Status of every distinct reading: the first failing check, else 'accepted'."""
+def reading_status(providers: tuple[str, ...]) -> Column:
+    """The first check that a reading fails, else 'accepted'."""
+    return (F.when(F.col("member_id").isNull(), F.lit("no_member"))
+            .when(F.col("date").isNull(), F.lit("no_date"))
+            .when(~F.coalesce(J.is_object("data"), F.lit(False)), F.lit("bad_json"))
+            .when(F.coalesce(F.col("provider").isin(*providers), F.lit(False)), F.lit("accepted"))
+            .otherwise(F.lit("unknown_provider")))
+
+
+def sort_readings(t: Tables, path: str, providers: tuple[str, ...]) -> DataFrame:
+    """Write accepted readings to `path`/readings and the others, with their reason, to
+    `path`/quarantine; return the number of readings per status, read from what was written."""
     m = drop_copies(t.measurements.select("id", "member_id", "provider", "date", "data"), ["id"])
-    status = (F.when(F.col("member_id").isNull(), F.lit("no_member"))
-              .when(F.col("date").isNull(), F.lit("no_date"))
-              .when(F.coalesce(J.is_object("data"), F.lit(False)) == F.lit(False),
-                    F.lit("bad_json"))
-              .when(~F.col("provider").isin(*providers), F.lit("unknown_provider"))
-              .otherwise(F.lit("accepted")))
-    return m.select("id", "member_id", "provider", "date", status.alias("status"))
+    m = shared(m.withColumn("status", reading_status(providers)))
+    accepted = F.col("status") == "accepted"
+    m.filter(accepted).drop("status").write.parquet(f"{path}/readings")
+    m.filter(~accepted).withColumnRenamed("status", "reason").write.parquet(f"{path}/quarantine")
+    return read_sorted_readings(t.spark, path).groupBy("status").agg(F.count("*").alias("readings"))
+
+
+def read_sorted_readings(spark: SparkSession, path: str) -> DataFrame:
+    """Id, member, provider, date and status of every reading that `sort_readings` wrote."""
+    cols = ["id", "member_id", "provider", "date"]
+    schema = "id long, member_id long, provider string, date date"
+    kept = spark.read.schema(schema).parquet(f"{path}/readings").withColumn("status", F.lit("accepted"))
+    held = spark.read.schema(f"{schema}, reason string").parquet(f"{path}/quarantine")
+    return kept.unionByName(held.select(*cols, F.col("reason").alias("status")))
+
+
+@job
+def measurement_quarantine(t: Tables, providers: tuple[str, ...] = (C.BODY_PROVIDER, C.LAB_PROVIDER),
+                           path: str | None = None) -> DataFrame:
+    """Sort every distinct reading into the readings table or the quarantine folder under
+    `path` (a new folder by default), log the counts and return each reading's status."""
+    path = path or scratch_dir(t.spark, "quarantine")
+    counts = {r.status: r.readings for r in sort_readings(t, path, providers).collect()}
+    logging.getLogger(__name__).info("readings by status under %s: %s", path, counts)
+    return read_sorted_readings(t.spark, path)
 
 
 @job

@@ -40,6 +40,7 @@ from clinicflow.plans.billing.jobs import (
 )
 from clinicflow.plans.readings.jobs import body_metrics
 from clinicflow.session import scratch_dir
+from clinicflow.sources.schemas import SCHEMAS
 from clinicflow.sources.tables import Tables
 from clinicflow.streaming.keyed import KeyedTable
 from clinicflow.streaming.sources import read_stream
@@ -122,7 +123,8 @@ def start_detail_ingest(spark: SparkSession, run: StreamRun) -> StreamingQuery:
 
 
 def read_detail_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*INGEST_COLUMNS)
+    schema = ingest_rows(spark.createDataFrame([], SCHEMAS["bill_transactions"])).schema
+    return spark.read.schema(schema).parquet(path).select(*INGEST_COLUMNS)
 
 
 def bill_transaction_stream_ingest(spark: SparkSession, location: str) -> DataFrame:

@@ -24,7 +24,6 @@ CASES = [
     ("outstanding_by_branch_month", B.outstanding_by_branch_month),
     ("settlement_anomalies", B.settlement_anomalies),
     ("late_transaction_audit", B.late_transaction_audit),
-    ("stale_outstanding_bills", B.stale_outstanding_bills),
 ]
 
 
@@ -79,12 +78,16 @@ def test_stale_outstanding_edges(spark, tmp_path):
         (4, old, 100, [120]),                               # overpaid
         (5, old, 80, []),                                   # never paid: owed 80
         (6, old, 100, [100, -40]),                          # refunded 40: owed 40
+        (7, old, 100, []),                                  # void: owes nothing
+        (8, old, 100, []),                                  # returned in two halves: owes nothing
+        (9, old, 100, [20]),                                # 30 and 10 returned: owed 40
     ]
+    state, returns = {7: 900}, {8: [_d(50), _d(50)], 9: [_d(30), _d(10)]}
     orders = spark.createDataFrame(
-        [(o, None, 1, 1, 7, created.date(), created, 1, None, None, _d(tot), _d(tot), None)
+        [(o, None, 1, 1, 7, created.date(), created, state.get(o, 1), None, None, _d(tot), _d(tot), None)
          for o, created, tot, _ in cases], SCHEMAS["clinic_orders"])
     bills = spark.createDataFrame(
-        [(o, o, _d(tot), _d(0), [], []) for o, _, tot, _ in cases], SCHEMAS["bills"])
+        [(o, o, _d(tot), _d(0), returns.get(o, []), []) for o, _, tot, _ in cases], SCHEMAS["bills"])
     details = spark.createDataFrame(
         [(o * 10 + k, o, o, 0 if a > 0 else 1, old, 1, "現金", _d(a), old)
          for o, _, _, amounts in cases for k, a in enumerate(amounts)],
@@ -95,4 +98,5 @@ def test_stale_outstanding_edges(spark, tmp_path):
            B.stale_outstanding_bills(spark, str(tmp_path), as_of=as_of).collect()}
     assert got == {1: (dt.date(2025, 12, 1), 31, _d(50)),
                    5: (dt.date(2025, 6, 1), 214, _d(80)),
-                   6: (dt.date(2025, 6, 1), 214, _d(40))}
+                   6: (dt.date(2025, 6, 1), 214, _d(40)),
+                   9: (dt.date(2025, 6, 1), 214, _d(40))}

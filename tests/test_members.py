@@ -9,6 +9,7 @@ import pytest
 from clinicflow.plans import members as M
 from clinicflow.plans import readings as R
 from clinicflow.plans.sqlfiles import load_sql
+from clinicflow.sources.schemas import SCHEMAS
 from clinicflow.sources.tables import Tables
 from tests.compare import assert_same, rows_of_spark
 
@@ -51,3 +52,27 @@ def test_member_merge_is_order_free_and_idempotent(spark, odd):
     for part in halves + halves[:1]:
         M.upsert_members(spark, root, part)
     assert sorted(rows_of_spark(M.read_member_table(spark, root))) == whole
+
+
+def _tables(spark, tmp_path, **rows):
+    for name, data in rows.items():
+        spark.createDataFrame(data, SCHEMAS[name]).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+def test_visit_snapshot_rerun_replaces_and_empty_table(spark, sf001, tmp_path):
+    path = str(tmp_path / "snapshot")
+    empty = _tables(spark, tmp_path / "none", visits=[])
+    assert M.visit_snapshot_clean(spark, empty, path=path).count() == 0
+    full = M.visit_snapshot_clean(spark, sf001, path=path).count()
+    assert full > 0
+    assert M.visit_snapshot_clean(spark, sf001, path=path).count() == full
+
+
+def test_readings_are_sorted_into_folders(spark, sf001, tmp_path):
+    path = str(tmp_path / "sorted")
+    status = R.measurement_quarantine(spark, sf001, path=path)
+    by_status = {r["status"]: r["count"] for r in status.groupBy("status").count().collect()}
+    accepted, held = (spark.read.parquet(f"{path}/{d}") for d in ("readings", "quarantine"))
+    assert accepted.count() == by_status.pop("accepted") and "data" in accepted.columns
+    assert {r["reason"]: r["count"] for r in held.groupBy("reason").count().collect()} == by_status

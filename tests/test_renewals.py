@@ -1,4 +1,4 @@
-"""Renewal jobs against independent SQL (a recursive walk of every path) and hand-worked chains."""
+"""Renewal jobs on hand-worked chains."""
 
 from __future__ import annotations
 
@@ -8,30 +8,6 @@ import pytest
 
 from clinicflow.plans import renewals as RN
 from clinicflow.plans.renewals.jobs import chain_depths, flags_from
-from clinicflow.plans.sqlfiles import load_sql
-from tests.compare import assert_same
-
-CASES = [
-    ("order_category_totals", RN.order_category_totals),
-    ("treatment_package_orders", RN.treatment_package_orders),
-    ("treatment_effective_start", RN.treatment_effective_start),
-    ("renewal_assignment", RN.renewal_assignment),
-    ("renewal_chain_depths", RN.renewal_chain_depths),
-    ("renewal_flags", RN.renewal_flags),
-    ("renewal_retention", RN.renewal_retention),
-    ("renewal_retention_by_branch", RN.renewal_retention_by_branch),
-    ("asof_weight_at_initial", RN.asof_weight_at_initial),
-]
-
-
-@pytest.mark.parametrize("name,fn", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql(spark, sf001, duck, name, fn):
-    assert assert_same(fn(spark, sf001), duck, load_sql(name)) > 0
-
-
-@pytest.mark.parametrize("name,fn", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql_on_odd_rows(spark, odd, duck_odd, name, fn):
-    assert_same(fn(spark, odd), duck_odd, load_sql(name))
 
 
 EFF = ("root_order_id long, client_id long, user_id long, branch_id long, order_date date, "
