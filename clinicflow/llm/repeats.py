@@ -30,7 +30,7 @@ from clinicflow.session import scratch_dir
 LENGTH, COVER = 50, 18
 
 #: Characters in a slice, bytes of text for each bucket, and marks that may be broadcast.
-SLICE_CHARS, BUCKET_BYTES, BROADCAST_BYTES = 700_000, 8 << 20, 64 << 20
+SLICE_CHARS, BUCKET_BYTES, BROADCAST_BYTES = 400_000, 4 << 20, 64 << 20
 
 #: Stands for a missing doc_id, which is earlier than none.
 NO_ID = np.iinfo(np.int64).max
@@ -212,7 +212,10 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     dealt_schema = "slice long, bucket long, keys binary, docs binary"
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        return (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows))
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield batch.slice(i, 1).to_pylist()[0]
+                pa.default_memory_pool().release_unused()
 
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
