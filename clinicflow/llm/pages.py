@@ -101,9 +101,11 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
 
 
 def train(pages: DataFrame) -> dict[str, float]:
-    """Learn from a bounded sample of the pages that mark exactly one article, chosen by a hash."""
+    """Learn from about SAMPLE_PAGES of the pages that mark exactly one article, chosen by a hash."""
     marked = pages.where(F.length("html").between(1, SAMPLE_CHARS) & (F.size(F.split("html", "(?i)<article")) == 2))
-    rows = marked.select("html").orderBy(F.xxhash64("html"), "html").limit(SAMPLE_PAGES).collect()
+    share = SAMPLE_PAGES / max(1, marked.count())
+    place = F.pmod(F.xxhash64("html"), F.lit(1 << 30)) / float(1 << 30)
+    rows = marked.where(place < share).select("html").collect()
     return learn_weights([r.html for r in rows])
 
 
