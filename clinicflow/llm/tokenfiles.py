@@ -14,6 +14,7 @@ import itertools
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,6 +27,11 @@ from clinicflow.llm.texts import SPACE, read_table, slices
 from clinicflow.session import scratch_dir
 
 CHUNK = re.compile(rf"[^{SPACE}]+")
+CONTROLS = re.compile("[\x1c-\x1f]")
+
+#: Letters whose lower case and normal form are sure, and a word of them before ASCII signs.
+LATIN = "".join(c for c in map(chr, range(65, 256)) if c.isalpha() and c not in "ªºµ")
+WORD_AND_SIGNS = re.compile(rf"([{LATIN}]+)([!-/:-@\[-`{{-~]*)")
 
 #: Documents and characters of text that the shared dictionary is trained on, and its size.
 SAMPLE_DOCS, SAMPLE_CHARS, DICTIONARY_BYTES = 2_000, 8_000_000, 64 << 10
@@ -37,62 +43,79 @@ BLOCK = ("part int, block int, dictionary string, docs long, tokens long, "
          "doc_ids array<long>, offsets array<long>, counts array<long>, frames binary")
 
 
+class Places(dict):
+    """Numbers new keys in the order in which they are looked up."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = place = len(self)
+        return place
+
+
 class ChunkEncoder:
     """Ids of whole texts by a word-level BPE tokenizer, which never joins text over white space.
 
-    Each distinct chunk between white space is encoded by the library once, and the ids of a
-    text are gathered from those of its chunks. A word followed by a full stop or comma is
-    looked up as two chunks, as the tokenizer divides it there.
+    Each distinct chunk between white space is encoded once, and the ids of a text are gathered
+    from those of its chunks. The tokenizer lower-cases, and parts a word from the signs after it,
+    so a chunk of both is put together from two pieces that many chunks share.
     """
 
     def __init__(self, path: str, end_id: int):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.library, self.end = Tokenizer.from_file(path), end_id
-        self.known: dict[str, list[int]] = {}
+        in_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = str.maketrans({c: in_bytes.pre_tokenize_str(c)[0][0] for c in LATIN})
+        self.forget()
+
+    def forget(self) -> None:
+        # Ids are kept as bytes, which Python's garbage collector need not visit.
+        self.places, self.pieces = Places({"": 0}), {"": b""}  # the empty chunk stands for the end id
+        self.sizes, self.pool = array("q", [1]), bytearray(array("I", [self.end]).tobytes())
 
     def learn(self, chunks: Iterable[str]) -> None:
-        if len(self.known) > MAX_CACHED:
-            self.known.clear()
-        known, merge, rest = self.known, self.library.model.tokenize, []
+        """Append the ids of new `chunks` to the pool, in their order."""
+        pieces, merge, heads, tails, rest = self.pieces, self.library.model.tokenize, [], [], set()
         for chunk in chunks:
-            if chunk in known:
-                continue
-            word, stop = (chunk[:-1], chunk[-1]) if chunk[-1] in ".," else (chunk, "")
-            if word.isascii() and word.isalpha():  # one word to the tokenizer, which lower-cases
-                low = word.lower()
-                if low not in known:
-                    known[low] = [t.id for t in merge(low)]
-                known[chunk] = known[low] + self.ids(stop) if stop else known[low]
+            if m := WORD_AND_SIGNS.fullmatch(chunk):
+                word, signs = m[1].lower(), m[2]
+                if word not in pieces:
+                    ids = merge(word if word.isascii() else word.translate(self.letters))
+                    pieces[word] = array("I", [t.id for t in ids]).tobytes()
             else:
-                rest.append(chunk)
+                word, signs = chunk, ""
+                rest.add(chunk)
+            rest.add(signs)
+            heads.append(word)
+            tails.append(signs)
+        rest = list(rest - pieces.keys())
         for i in range(0, len(rest), 50_000):
             got = self.library.encode_batch_fast(rest[i:i + 50_000], add_special_tokens=False)
-            known.update(zip(rest[i:i + 50_000], (e.ids for e in got)))
-
-    def ids(self, chunk: str) -> list[int]:
-        if chunk not in self.known:
-            self.known[chunk] = self.library.encode(chunk, add_special_tokens=False).ids
-        return self.known[chunk]
+            pieces.update(zip(rest[i:i + 50_000], (array("I", e.ids).tobytes() for e in got)))
+        found = [pieces[word] + pieces[signs] for word, signs in zip(heads, tails)]
+        self.sizes.extend([len(ids) // 4 for ids in found])
+        self.pool += b"".join(found)
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, with the end id."""
+        if len(self.places) > MAX_CACHED:
+            self.forget()
         chunks: list[str] = []
         ends = np.zeros(len(texts) + 1, np.int64)
         for i, text in enumerate(texts):
-            chunks += CHUNK.findall(text)
-            chunks.append("")  # stands for the end id
+            # str.split also parts at four control characters that are no white space here.
+            chunks += CHUNK.findall(text) if CONTROLS.search(text) else text.split()
+            chunks.append("")
             ends[i + 1] = len(chunks)
-        codes, distinct = pd.factorize(np.array(chunks, dtype=object))
-        self.learn(filter(None, distinct))
-        parts = [self.known[c] if c else [self.end] for c in distinct]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        pool = np.fromiter(itertools.chain.from_iterable(parts), "<u4", sizes.sum())
+        known = len(self.places)
+        codes = np.fromiter(map(self.places.__getitem__, chunks), np.int64, len(chunks))
+        self.learn(itertools.islice(self.places, known, None))
+        sizes, pool = np.array(self.sizes), np.frombuffer(bytes(self.pool), np.uint32)
         first, each = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
         total = np.concatenate([[0], np.cumsum(each)])
         for a, b in itertools.pairwise(ends):
             at = np.repeat(first[a:b] - total[a:b], each[a:b]) + np.arange(total[a], total[b])
-            yield pool[at]
+            yield pool[at].astype("<u4", copy=False)
 
 
 @functools.lru_cache(maxsize=1)
