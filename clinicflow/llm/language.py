@@ -20,7 +20,12 @@ from pyspark.sql import functions as F
 
 from clinicflow.llm.texts import map_texts, read_table
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Signs like ½ and ²: neither digits nor letters, though Python's word class has them.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(128, 1 << 17)) if c.isnumeric() and not (c.isdecimal() or c.isalpha()))
+WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+
+#: Latin-1 with every character but the letters made a space, for bytes.translate.
+LATIN_LETTERS = bytes(i if chr(i).isalpha() else 32 for i in range(256))
 
 #: Feature buckets, and the lengths of character n-grams (a word's edges count as characters).
 BUCKETS, NGRAMS = 1 << 17, (2, 3, 4)
@@ -39,6 +44,15 @@ class LanguageModel:
     transitions: np.ndarray  # language x next language, logarithms
 
 
+def words_of(text: str | None) -> list[str]:
+    """The lower-cased runs of letters; texts in Latin-1 alone take a faster way to the same words."""
+    text = text.lower() if text else ""
+    try:
+        return text.encode("latin-1").translate(LATIN_LETTERS).decode("latin-1").split()
+    except UnicodeEncodeError:
+        return WORD.findall(text)
+
+
 def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(word index, feature bucket) of every feature of `words`."""
     lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
@@ -77,34 +91,42 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
                      pairs: np.ndarray | None = None) -> np.ndarray:
     """Each word's language probabilities in sequences that stand end to end in `scores`.
 
-    All sequences advance together, so a step costs little however many there are. Expected
-    transition counts are added to `pairs` if given.
+    All sequences advance together, so a step costs little however many there are. Words are
+    laid out by their place in a sequence, longest sequence first, so that a step reads and
+    writes one stretch of memory. Expected transition counts are added to `pairs` if given.
     """
-    emit = np.exp(scores - scores.max(axis=1, keepdims=True))
-    move = np.exp(transitions)
-    order = np.argsort(-lengths, kind="stable")
-    first = (np.cumsum(lengths) - lengths)[order]
+    move, ones = np.exp(transitions), np.ones((scores.shape[1], 1))
+    rank = np.empty(len(lengths), np.int64)
+    rank[np.argsort(-lengths, kind="stable")] = np.arange(len(lengths))
     longest = int(lengths.max(initial=0))
     alive = len(lengths) - np.searchsorted(np.sort(lengths), np.arange(longest + 1), side="right")
-    out = np.empty_like(emit)
-    state = np.ones((len(lengths), emit.shape[1]))
+    start = np.concatenate([[0], np.cumsum(alive)])
+    step = np.arange(len(scores)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    place = start[step] + np.repeat(rank, lengths)
+    emit = np.empty(scores.shape)
+    emit[place] = np.exp(scores - scores.max(axis=1, keepdims=True))
+    out, bounds = emit.copy(), start.tolist()
     for t in range(longest):
-        at = first[:alive[t]] + t
-        state = (state[:alive[t]] @ move if t else state[:alive[t]]) * emit[at]
-        state /= state.sum(axis=1, keepdims=True)
-        out[at] = state
-    back = np.ones((len(lengths), emit.shape[1]))
+        state = out[bounds[t]:bounds[t + 1]]
+        if t:
+            state *= before[:len(state)] @ move
+        state /= state @ ones
+        before = state
+    back = np.ones((len(lengths), scores.shape[1]))
     for t in range(longest - 2, -1, -1):
-        n = alive[t + 1]
-        at = first[:n] + t
-        ahead = emit[at + 1] * back[:n]
+        ahead = emit[bounds[t + 1]:bounds[t + 2]]
+        n = len(ahead)
+        ahead = ahead * back[:n]
+        state = out[bounds[t]:bounds[t] + n]
         if pairs is not None:
-            joint = out[at][:, :, None] * move * ahead[:, None, :]
+            joint = state[:, :, None] * move * ahead[:, None, :]
             pairs += (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
         ahead = ahead @ move.T
-        back[:n] = ahead / ahead.sum(axis=1, keepdims=True)
-        out[at] *= back[:n]
-    return out / out.sum(axis=1, keepdims=True)
+        ahead /= ahead @ ones
+        back[:n] = ahead
+        state *= ahead
+    out = out[place]
+    return out / (out @ ones)
 
 
 def fit(texts: list[str], langs: list[str], rounds: int = 25, rate: float = 0.5, decay: float = 1e-4) -> LanguageModel:
@@ -116,7 +138,7 @@ def fit(texts: list[str], langs: list[str], rounds: int = 25, rate: float = 0.5,
     names = sorted(set(langs))
     stretches = []
     for text, lang in zip(texts, langs):
-        words = WORD.findall(text.lower())
+        words = words_of(text)
         stretches += [(words[i:i + STRETCH], names.index(lang))
                       for i in range(0, len(words) - STRETCH + 1, STRETCH)] or [(words, names.index(lang))] * bool(words)
     if not stretches:
@@ -182,7 +204,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, spans: bool = Fals
         names = np.array(known.languages, dtype=object)
 
         def compute(texts):
-            words = [WORD.findall(t.lower()) if t else [] for t in texts]
+            words = [words_of(t) for t in texts]
             lengths = np.array([len(w) for w in words], np.int64)
             best, score = np.full(len(texts), "und", object), np.zeros(len(texts))
             runs = [[] for _ in texts]
