@@ -4,7 +4,9 @@ The documents of a source, in shuffled order, form a stream of words that is cut
 of equal size. Slot i of the mix maps the golden-ratio point frac(i * 0.618...) through the
 cumulative target weights to a source, so every stretch of the schedule is close to the
 targets. The r-th slot of a source takes the r-th block of its stream, and the stream repeats
-when it is used up. All of it is DataFrame operations.
+when it is used up. The points alone would pass over sources shorter than a block, so each source
+then loses or gains slots until its words are as near to its own target as whole blocks allow.
+All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -27,11 +29,13 @@ BLOCKS, MAX_BLOCK, CHUNK = 500, 4096, 4096
 
 
 def source_targets(sized: DataFrame) -> DataFrame:
-    """Per source: source, docs, source_size, target, block (words in a block), blocks.
+    """Per source: source, docs, source_size, target, block (words in a block), blocks, turns (slots due).
 
     Targets share SHARE of all words by weight but stop at REPEATS times the source's size; what
     is over goes to the others by weight. Sources fill up in the order of size by weight, so
     the level that the rest reach follows from one running total. The windows hold one row a source.
+    The slots due are those whose words come nearest to the target; a stream's last block counts
+    with the words it has.
     """
     every = Window.partitionBy()
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
@@ -44,9 +48,14 @@ def source_targets(sized: DataFrame) -> DataFrame:
                            / F.sum("weight").over(after)))
     level = F.min(F.when(F.col("level") * F.col("weight") <= F.col("room"), F.struct(F.col("room") / F.col("weight"), "level"))).over(every)["level"]
     block = F.greatest(F.lit(1), F.least(F.lit(MAX_BLOCK), F.floor(F.avg("source_size").over(every) / BLOCKS)))
+    uses = F.floor(F.col("target") / F.nullif("source_size", F.lit(0)))
+    rest = F.col("target") - uses * F.col("source_size")
+    below = F.floor(rest / F.col("block"))
+    nearer = F.least((below + 1) * F.col("block"), F.col("source_size")) - rest < rest - below * F.col("block")
     return (sources.withColumn("target", F.least(F.col("room").cast("double"), F.coalesce(level, F.lit(0.0)) * F.col("weight")))
             .withColumn("block", block).withColumn("blocks", F.ceil(F.col("source_size") / F.col("block")))
-            .select("source", "docs", "source_size", "target", "block", "blocks"))
+            .withColumn("turns", F.coalesce(uses * F.col("blocks") + below + nearer.cast("long"), F.lit(0)))
+            .select("source", "docs", "source_size", "target", "block", "blocks", "turns"))
 
 
 def running_before(df: DataFrame, group: list[str], chunk: str, order: list, value: F.Column, name: str) -> DataFrame:
@@ -68,7 +77,8 @@ def schedule(sources: DataFrame) -> DataFrame:
     """The mix itself: slot, source, block_index; slots in order give the training order.
 
     Sources are found by cutting the range of cumulative weights into cells, so a slot meets
-    only the sources of its own cell.
+    only the sources of its own cell. Every source has exactly the slots due to it; those that no
+    point gave it are spread over the mix and share the number of the slot they stand beside.
     """
     spark = sources.sparkSession
     slots, cells = sources.agg(F.coalesce(F.round(F.sum("target") / F.max("block")), F.lit(0)).cast("long"),
@@ -82,11 +92,16 @@ def schedule(sources: DataFrame) -> DataFrame:
     points = spark.range(slots).withColumn("point", point - F.floor(point)).withColumn("cell", F.floor(F.col("point") * cells))
     # Neighbouring ranges share a bound up to rounding; the smallest upper bound above a point decides.
     found = (points.join(ranges, "cell").where("point < upper + 1e-12 and point >= lower - 1e-12")
-             .groupBy("id").agg(F.min(F.struct("upper", "source", "blocks")).alias("s")).select("id", "s.source", "s.blocks")
+             .groupBy("id").agg(F.min(F.struct("upper", "source", "blocks", "turns")).alias("s")).select("id", "s.source", "s.blocks", "s.turns")
              .withColumn("chunk", F.floor(F.col("id") / CHUNK)))
-    ranked = running_before(found, ["source"], "chunk", ["id"], F.lit(1), "rank")
-    return ranked.where(F.col("rank") < REPEATS * F.col("blocks")).select(
-        F.col("id").alias("slot"), "source", F.pmod("rank", "blocks").alias("block_index"))
+    ranked = shared(running_before(found, ["source"], "chunk", ["id"], F.lit(1), "rank"))
+    given = ranked.groupBy(F.col("source").alias("_s")).agg(F.count("*").alias("given"))
+    added = (sources.join(given, F.col("source").eqNullSafe(F.col("_s")), "left")
+             .withColumn("given", F.coalesce("given", F.lit(0))).where("turns > given")
+             .withColumn("rank", F.explode(F.sequence("given", F.col("turns") - 1)))
+             .withColumn("id", F.floor((F.col("rank") + 0.5) / F.col("turns") * slots)))
+    columns = [F.col("id").alias("slot"), "source", F.pmod("rank", "blocks").alias("block_index")]
+    return ranked.where("rank < turns").select(*columns).unionByName(added.select(*columns))
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:

@@ -48,6 +48,24 @@ def test_mixing_meets_targets(spark):
         assert abs(sum(r.taken for r in got if source[r.doc_id] == s) - target) <= 0.03 * total / 6
 
 
+def test_mixing_meets_every_source_s_own_target(spark):
+    sizes = {"large": [9000] * 40, "second": [7000] * 30, "third": [8000] * 20, None: [3, 4], "empty": [0]} | {
+        f"small{i}": [10 + i, 20, 5 * i] for i in range(9)}
+    rows = [(i, "w " * n, s) for i, (s, n) in enumerate((s, n) for s, all_ in sizes.items() for n in all_)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    block = sum(map(sum, sizes.values())) // len(sizes) // mixing.BLOCKS
+    assert block > 60  # longer than any small source
+    got = mixing.mix_sources(frame).collect()
+    for source, size in sizes.items():
+        docs = [r for r in got if rows[r.doc_id][2] == source]
+        taken = sum(r.taken for r in docs)
+        assert abs(taken - docs[0].target) <= block / 2
+        if sum(size) < block:
+            assert taken == docs[0].target == 2 * sum(size)
+    slots = mixing.schedule(mixing.source_targets(frame.selectExpr("source", "size(split(text, ' ')) - 1L size"))).collect()
+    assert {r.source for r in slots} == set(sizes) - {"empty"}
+
+
 def test_mixing_no_documents(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
 
