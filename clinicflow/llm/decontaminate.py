@@ -3,8 +3,9 @@
 The test items form a BM25 inverted index whose postings lie in blocks with their largest
 impact. Every passage of every document is a query. Block maxima first bound what a passage can
 score in each block; the passages that remain are searched by block-max WAND, which returns all
-items above the threshold. A hit counts once the passage also holds the item's question and
-answer, by shared runs of five words.
+items above the threshold. A hit counts once the passage also holds the item by shared runs of
+five words: most of the whole item, or most of its question and of its answer. The whole counts
+by itself as an answer of a few words has a single run, which any edit breaks.
 """
 
 from __future__ import annotations
@@ -26,12 +27,8 @@ PARTS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 SHINGLE, OVERLAP = 5, 0.75
 
-#: Share of an item's own score that a passage must reach. An item with OVERLAP of its shingles
-#: left has lost one word in twenty at most, so it scores well above this.
-THRESHOLD = 0.7
-
-#: Share of its score that an item's commonest words may have and be left out of the first bound.
-COMMON = 0.3
+#: Share of the score a copy needs that an item's commonest words may have and be left out of the first bound.
+COMMON = 0.4
 
 #: BM25 parameters, items in a block, and items in one index; larger sets use several indexes.
 K1, B, BLOCK, INDEX_ITEMS = 1.2, 0.75, 16, 10_000
@@ -53,12 +50,42 @@ def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     return (question, answer) if question and answer else (words_of(text),) * 2
 
 
+def most_lost(values: list[float], size: int, runs: int) -> float:
+    """Largest sum of `values` that can be taken out while at most `runs` of the runs of `size` values are broken."""
+    best = np.full((size + 1, runs + 1), -np.inf)  # by values since the last one taken out, and runs broken
+    best[size, 0] = 0.0
+    for i, value in enumerate(values):
+        after = np.vstack([best.max(axis=0) + value, best[:-1]])
+        after[size] = np.maximum(after[size], best[size])
+        if i >= size - 1:  # the run that ends here is broken unless the last one was `size` values ago
+            after[:size, 1:] = after[:size, :-1]
+            after[:size, 0] = -np.inf
+        best = after
+    return float(best.max())
+
+
+def needed_share(question: list[bytes], answer: list[bytes], whole: list[bytes], share: dict[bytes, float]) -> float:
+    """Least share of the item's score that a passage has if it holds enough of the item's shingles."""
+    size, times = min(SHINGLE, len(whole)), Counter(whole)
+    count = len(whole) - size + 1
+    values = [share[w] / times[w] for w in whole]
+    lost = most_lost(values, size, count - math.ceil(OVERLAP * len(shingles(whole))))
+    if len(question) < len(whole):
+        # A part shorter than a shingle must be there as it is, so none of its words is lost.
+        long = [len(p) >= SHINGLE for p in (question, answer)]
+        kept = sum(math.ceil(OVERLAP * len(shingles(p))) for p, x in zip((question, answer), long) if x)
+        free = [x for p, x in zip((question, answer), long) for _ in p]
+        lost = max(lost, most_lost([v * x for v, x in zip(values, free)], size, count - kept))
+    return max(0.001, 0.999 - lost)  # a little less, for rounding
+
+
 @dataclass
 class ItemIndex:
-    """Inverted index of test items; impacts are shares of an item's own score."""
+    """Inverted index of test items; impacts are shares of the score that a copy of the item needs."""
 
     ids: list
-    parts: list[tuple[set, set]]
+    parts: list[tuple[set, set, set]]  # shingles of question, answer and whole item
+    needed: list[float]  # share of the item's own score that a copy needs
     terms: dict[bytes, int]
     postings: list[list[tuple[int, float]]]
     longest: int
@@ -75,19 +102,22 @@ class ItemIndex:
         postings: list[list[tuple[int, float]]] = [[] for _ in terms]
         bounds = np.zeros((len(terms), -(-len(items) // BLOCK)), np.float32)
         rare = np.zeros_like(bounds)
+        parts = [(*question_and_answer(t), words_of(t)) for _, t in items]
+        needed = []
         for n, bag in enumerate(bags):
             norm = K1 * (1 - B + B * sum(bag.values()) / mean)
             impact = {w: math.log(1 + (len(bags) - df[w] + 0.5) / (df[w] + 0.5)) * tf * (K1 + 1) / (tf + norm)
                       for w, tf in bag.items()}
             own = sum(impact.values())
-            common = 0.0
+            needed.append(needed_share(*parts[n], {w: x / own for w, x in impact.items()}))
+            own, common = own * needed[n], 0.0
             for w, x in sorted(impact.items(), key=lambda y: (-df[y[0]], y[0])):
                 at, common = (terms[w], n // BLOCK), common + x / own
                 postings[terms[w]].append((n, x / own))
                 bounds[at] = max(bounds[at], x / own)
                 if common > COMMON:
                     rare[at] = max(rare[at], x / own)
-        return cls([i for i, _ in items], [tuple(map(shingles, question_and_answer(t))) for _, t in items],
+        return cls([i for i, _ in items], [tuple(map(shingles, p)) for p in parts], needed,
                    terms, postings, max([sum(bag.values()) for bag in bags], default=1), bounds, rare)
 
     def search(self, terms: list[int], threshold: float) -> list[tuple[int, float]]:
@@ -126,7 +156,8 @@ class ItemIndex:
     def matches(self, texts: list[str | None]) -> Iterator[tuple[int, int, float, float, float]]:
         """(text, item, score, question overlap, answer overlap) of every item held by a text."""
         words = [words_of(t) for t in texts]
-        step = max(32, self.longest)  # a passage of two steps holds any item whole
+        # A passage of two steps holds any item whole, also with as many words put in as a copy may have.
+        step = max(32, self.longest + self.longest // (SHINGLE - 1) ** 2)
         first = np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(np.int64)
         codes = np.fromiter((self.terms.get(w, -1) for x in words for w in x), np.int64, first[-1])
         steps = -(-np.diff(first) // step)
@@ -144,15 +175,15 @@ class ItemIndex:
         follows = np.append(owner[1:] == owner[:-1], False)
         passage = half + np.where(follows[:, None], np.roll(half, -1, axis=0), 0)
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
-        for k in np.flatnonzero(passage.max(axis=1) >= THRESHOLD - COMMON - 1e-6):
+        for k in np.flatnonzero(passage.max(axis=1) >= 1 - COMMON):
             i = int(owner[k])
             a, b = int(starts[k]), min(int(starts[k]) + 2 * step, int(first[i + 1]))
-            hits = self.search(np.setdiff1d(codes[a:b], [-1]).tolist(), THRESHOLD)
+            hits = self.search(np.setdiff1d(codes[a:b], [-1]).tolist(), 1.0)
             held = shingles_by_size(words[i][a - first[i]:b - first[i]]) if hits else None
             for n, score in hits:
-                overlap = tuple(len(p & held[len(next(iter(p)))]) / len(p) for p in self.parts[n])
-                if min(overlap) >= OVERLAP:
-                    best[i, n] = max(best.get((i, n), (0.0, 0.0, 0.0)), (score, *overlap))
+                *overlap, whole = (len(p & held[len(next(iter(p)))]) / len(p) for p in self.parts[n])
+                if max(whole, min(overlap)) >= OVERLAP:
+                    best[i, n] = max(best.get((i, n), (0.0, 0.0, 0.0)), (score * self.needed[n], *overlap))
         for (i, n), x in best.items():
             yield i, n, *x
 
@@ -168,6 +199,7 @@ def shingles_by_size(words: list[bytes]) -> dict[int, set]:
 def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of a document and a test item that it holds: doc_id, item_id, score, question_overlap, answer_overlap.
 
+    An item is held if OVERLAP of its shingles are, or OVERLAP of its question's and of its answer's.
     Documents without a pair hold no item. Null or wordless texts and items match nothing;
     repeated documents and items each give their pairs. Each index has at most INDEX_ITEMS items,
     so its broadcast is bounded; more items make more indexes, each searched by all documents.

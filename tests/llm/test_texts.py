@@ -203,6 +203,26 @@ def test_contaminated_documents(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 3), (5, 7)}
 
 
+def test_edited_copies_of_items_with_short_answers():
+    rng = random.Random(6)
+    common, items, copies = [f"c{i}" for i in range(30)], [], []
+    for n in range(40):
+        # Rare words at the end, so that a copy without them has lost much of its score.
+        words = rng.choices(common, k=rng.randint(20, 40)) + [f"r{n}x{i}" for i in range(9)]
+        answer = rng.randint(1, 3)
+        items.append((n, f"{' '.join(words[:-answer])}? {' '.join(words[-answer:])}."))
+        copies += [(n, words[:i] + ["new"] + words[i + 1:]) for i in range(len(words))]
+        copies += [(n, words[:i] + ["new"] + words[i:]) for i in range(len(words))]
+        copies += [(n, words[i:len(words) - k]) for i in range(4) for k in range(12)]
+    index = decontaminate.ItemIndex.build(items)
+    pad = " ".join(["pad"] * 37)
+    found = {(i, n) for i, n, *_ in index.matches([f"{pad} {' '.join(w)} {pad}" for _, w in copies])}
+    whole = [decontaminate.shingles(decontaminate.words_of(t)) for _, t in items]
+    kept = {(i, n) for i, (n, w) in enumerate(copies)
+            if len(whole[n] & decontaminate.shingles([x.encode() for x in w])) >= 0.75 * len(whole[n])}
+    assert len(kept) > 3000 and kept <= found
+
+
 def test_page_text(spark):
     body = "<article><h1>Head &amp; line</h1><p>One <b>bo</b>ld\n word.<form>no</form><div class='comments'>x</div><p>Two.</article>"
     page = f"<html><head><title>t</title></head><nav><a>m</a><a>n</a></nav>{body}<footer>f</footer><script>'</p>'</script></html>"
