@@ -1,8 +1,9 @@
 """License detection by ordered signature rules on whole texts.
 
-Every license name is combined with the phrases that state a license into one rule each,
-several hundred in all, ordered by how definite the phrase is. A rule runs only on texts that
-hold its keyword. Detections that lie within one of a more definite or longer rule are dropped.
+Sentences of license texts, standard headers and links are one rule each, and so is every
+license name in each of the phrases that state a license; rules are ordered by how definite they
+are. A rule runs only on texts that hold its keywords. Detections that lie within one of a more
+definite or longer rule are dropped, and so is a name without a version where one with it stands.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinicflow.llm.signatures import SIGNATURES
 from clinicflow.llm.texts import map_texts, read_table
 
 #: Lower-cased ASCII letters, digits and all bytes of other characters are words; the rest parts them.
@@ -24,8 +26,10 @@ BASE = {"under the mit license": "mit", "apache license version 2": "apache-2",
 NAMES = {
     "mit": ("mit", r"mit"),
     "mit-0": ("mit", r"mit (?:0|no attribution)"),
+    "apache": ("apache", r"apache(?: software)?"),
     "apache-1": ("apache", r"apache(?: software)?(?: license)?(?: version)? 1(?: [01])?"),
     "apache-2": ("apache", r"apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
+    "bsd": ("bsd", r"bsd"),
     "bsd-2": ("bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
     "bsd-3": ("bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)"),
     "bsd-4": ("bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)"),
@@ -35,16 +39,22 @@ NAMES = {
     "boost-1": ("boost", r"boost(?: software)?(?: license)?(?: version)? ?1(?: 0)?"),
     "gpl-2": ("gpl", r"(?:gnu )?gpl(?: version)? ?v?2(?: 0)?(?: only| or later)?"),
     "gpl-3": ("gpl", r"(?:gnu )?gpl(?: version)? ?v?3(?: 0)?(?: only| or later)?"),
-    "gpl": ("general public", r"gnu general public"),
+    "gpl": ("gpl", r"(?:gnu )?gpl"),
+    "gpl-long": ("general public", r"(?:gnu )?general public"),
     "lgpl-2": ("lgpl", r"(?:gnu )?lgpl(?: version)? ?v?2(?: [01])?(?: only| or later)?"),
     "lgpl-3": ("lgpl", r"(?:gnu )?lgpl(?: version)? ?v?3(?: 0)?(?: only| or later)?"),
-    "lgpl": ("lesser general", r"gnu lesser general public"),
+    "lgpl": ("lgpl", r"(?:gnu )?lgpl"),
+    "lgpl-long": ("general public", r"(?:gnu )?(?:lesser|library) general public"),
     "agpl-3": ("agpl", r"(?:gnu )?agpl(?: version)? ?v?3(?: 0)?(?: only| or later)?"),
-    "agpl": ("affero", r"(?:gnu )?affero general public"),
+    "agpl": ("agpl", r"(?:gnu )?agpl"),
+    "agpl-long": ("affero", r"(?:gnu )?affero general public"),
     "fdl-1": ("free documentation", r"gnu free documentation"),
     "mpl-1": ("mpl", r"mpl(?: version)? 1(?: [01])?"),
     "mpl-2": ("mpl", r"mpl(?: version)? 2(?: 0)?"),
-    "mpl": ("mozilla", r"mozilla public"),
+    "mpl": ("mpl", r"mpl"),
+    "mpl-long": ("mozilla", r"mozilla public"),
+    "epl": ("epl", r"epl"),
+    "epl-long": ("eclipse", r"eclipse public"),
     "epl-1": ("eclipse", r"(?:eclipse public(?: license)?(?: version)? 1(?: 0)?)"),
     "epl-2": ("eclipse", r"(?:eclipse public(?: license)?(?: version)? 2(?: 0)?)"),
     "cddl-1": ("cddl", r"cddl(?: version)?(?: 1(?: [01])?)?"),
@@ -74,15 +84,18 @@ NAMES = {
     "cc-by-nd-long": ("creative commons", r"creative commons attribution no ?deriv\w*(?: [1234] [05])?"),
 }
 
-#: Phrases around a name, the most definite first, and how sure each makes a detection.
+#: How sure a signature makes a detection.
+SIGNED = 0.9
+
+#: Phrases around a name, the most definite first: keyword, pattern, and how sure each makes a detection.
 PHRASES = [
-    (r"spdx license identifier {}", 1.0),
-    (r"(?:licen[sc]ed|released|distributed|published|shared|provided|available|made available)"
+    ("spdx", r"spdx license identifier {}", 1.0),
+    (" under ", r"(?:licen[sc]ed|released|distributed|published|shared|provided|available|made available)"
      r"(?: to you)? under (?:the |an? )?(?:terms of (?:the )?)?{}", 0.95),
-    (r"subject to (?:the )?(?:terms (?:and conditions )?of (?:the )?)?{} (?:public )?licen[sc]e", 0.9),
-    (r"under (?:the |an? )?(?:terms of (?:the )?)?{} (?:public )?licen[sc]e", 0.9),
-    (r"licen[sc]e (?:is )?(?:the )?{}", 0.7),
-    (r"{} (?:public )?licen[sc]e", 0.6),
+    ("subject to", r"subject to (?:the )?(?:terms (?:and conditions )?of (?:the )?)?{} (?:public )?licen[sc]e", 0.9),
+    (" under ", r"under (?:the |an? )?(?:terms of (?:the )?)?{} (?:public )?licen[sc]e", 0.9),
+    ("licen", r"licen[sc]e (?:is )?(?:the )?{}", 0.7),
+    ("licen", r"{} (?:public )?licen[sc]e", 0.6),
 ]
 
 
@@ -90,28 +103,35 @@ PHRASES = [
 class Rule:
     label: str
     priority: int
-    keyword: bytes
+    keywords: frozenset[bytes]
     pattern: re.Pattern[bytes]
     confidence: float
 
 
-RULES = [Rule(label.removesuffix("-long"), priority, keyword.encode(),
-              re.compile(b"(?<= )" + phrase.format(f"(?:{name})").encode() + b"(?= )"), confidence)
-         for priority, (phrase, confidence) in enumerate(PHRASES) for label, (keyword, name) in NAMES.items()]
+def rule(label: str, priority: int, keywords: tuple[str, ...], pattern: str, confidence: float) -> Rule:
+    # Starting with the space itself lets a search for plain words skip ahead.
+    return Rule(label, priority, frozenset(k.encode() for k in keywords), re.compile(f" {pattern}(?= )".encode()), confidence)
+
+
+RULES = [rule(label, 0, (keyword,), words, SIGNED)
+         for keyword, signatures in SIGNATURES.items() for words, label in signatures.items()]
+RULES += [rule(label.removesuffix("-long"), priority, (keyword, around), phrase.format(f"(?:{name})"), confidence)
+          for priority, (around, phrase, confidence) in enumerate(PHRASES) for label, (keyword, name) in NAMES.items()]
+
+KEYWORDS = frozenset().union(*(r.keywords for r in RULES))
 
 
 def detections(words: bytes) -> list[tuple[int, int, Rule]]:
     """(start, end, rule) of what remains after suppression, in `words` with single spaces around each word."""
-    if b"licen" not in words and b" under " not in words:  # every phrase holds one of them
-        return []
-    present = {k for k in {r.keyword for r in RULES} if k in words}
-    found = [(m.start(), m.end(), r) for r in RULES if r.keyword in present for m in r.pattern.finditer(words)]
+    present = {k for k in KEYWORDS if k in words}
+    found = [(m.start(), m.end(), r) for r in RULES if r.keywords <= present for m in r.pattern.finditer(words)] if present else []
     found.sort(key=lambda d: (d[2].priority, d[0] - d[1], d[0], d[2].label))
     kept: list[tuple[int, int, Rule]] = []
     for start, end, rule in found:
         if not any(a <= start and end <= b for a, b, _ in kept):
             kept.append((start, end, rule))
-    return kept
+    return [(start, end, rule) for start, end, rule in kept
+            if not any(a < end and start < b and r.label.startswith(f"{rule.label}-") for a, b, r in kept)]
 
 
 def scan(text: str | None) -> tuple:

@@ -179,6 +179,27 @@ def test_license_places_and_labels(spark):
     assert got[5].labels == ""
 
 
+@pytest.mark.parametrize(("text", "labels"), [
+    ("Released under the GPL.", "gpl"), ("It is licensed under the LGPL", "lgpl"), ("Distributed under the BSD license.", "bsd"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy", "mit"),
+    ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software", "boost-1"),
+    ("Redistribution and use in source and binary forms, with or without modification", "bsd"),
+    ("under the terms of the GNU General Public License as published by the Free Software Foundation; either version 3 of", "gpl-3"),
+    ("Licensed under the GNU Lesser General Public License v3.0", "lgpl-3"), ("Released under GPLv2", "gpl-2"),
+    ("Used under the Apache License, Version 2.0", "apache-2"), ("https://creativecommons.org/licenses/by-sa/4.0/", "cc-by-sa"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ("A general public debate on software under the bridge", ""),
+])
+def test_license_texts_headers_and_plain_names(text, labels):
+    assert licenses.scan(text)[5] == labels
+
+
+def test_license_signatures_hold_their_keywords():
+    for keyword, signatures in licenses.SIGNATURES.items():
+        for words in signatures:
+            assert keyword in words and words.encode().translate(licenses.WORD_BYTES).split() == words.encode().split()
+
+
 def test_block_max_search_equals_full_scores():
     rng = random.Random(0)
     words = [f"w{i}" for i in range(300)]
