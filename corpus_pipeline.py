@@ -4,6 +4,9 @@ Each stage takes (spark, docs, folder), works on all documents that the stage be
 and returns the documents that stay, with the columns of `documents`; the last one writes the
 token file and returns its index. `run` writes every stage's result as Parquet under the shared
 checkpoint folder and reads it back, so a lost executor costs one stage's tasks at most.
+
+Documents without a doc_id are documents like others, and so are different texts under one
+doc_id: each stays or goes by its own text.
 """
 
 from __future__ import annotations
@@ -20,6 +23,18 @@ from clinicflow.session import scratch_dir
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """`docs` with a doc_id that only equal rows share; it is never null and sorts by doc_id, missing ones last."""
+    return docs.withColumn("doc_id", F.struct(
+        F.col("doc_id").isNull().alias("missing"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+        F.xxhash64("text", "source", "lang").alias("content")))
+
+
+def unkeyed(docs: DataFrame) -> DataFrame:
+    """The documents as they were before `keyed`."""
+    return docs.withColumn("doc_id", F.when(~F.col("doc_id.missing"), F.col("doc_id.id"))).select(*COLUMNS)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without a letter.
 
@@ -31,15 +46,20 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every near-duplicate group, once."""
+    """Keep the document with the smallest doc_id of every near-duplicate group, once.
+
+    One without a doc_id stays only if its group has none with one.
+    """
+    docs = keyed(docs)
     kept = neardup.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*COLUMNS)
+    return unkeyed(docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold an item of the folder's benchmark table."""
+    docs = keyed(docs)
     found = decontaminate.contaminated(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
+    return unkeyed(docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,10 +67,10 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Sources above their target lose documents and sources below it have some of them twice.
     """
+    docs = keyed(docs)
     copies = mixing.mix_sources(docs).where("size > 0").groupBy("doc_id").agg(
         F.round(F.max(F.col("taken") / F.col("size"))).cast("int").alias("copies")).where("copies > 0")
-    return docs.join(copies, "doc_id").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*COLUMNS)
+    return unkeyed(docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -70,6 +70,24 @@ def test_mixing_no_documents(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
 
 
+def test_stages_keep_missing_and_repeated_ids(spark, sf001):
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").orderBy("item_id").first().text
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(None, text("a")), (None, text("b")), (None, text("b") + " more"), (None, text("c")), (5, text("c") + " more"),
+            (7, text("d")), (7, text("e")), (7, text("e")), (None, item), (7, item + " more")]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    stages = dict(corpus_pipeline.STAGES)
+    once = stages["near_duplicates"](spark, docs, sf001)
+    got = sorted((r.doc_id or 0, r.text.split()[0]) for r in once.collect())
+    assert once.schema["doc_id"].dataType == docs.schema["doc_id"].dataType
+    assert got == sorted([(0, "a0"), (0, "b0"), (5, "c0"), (7, "d0"), (7, "e0"), (7, item.split()[0])])
+    clean = stages["benchmarks"](spark, docs, sf001)
+    assert sorted(r.text for r in clean.collect()) == sorted(t for _, t in rows[:8])
+    mixed = stages["mixing"](spark, once, sf001).collect()
+    assert {(r.doc_id, r.text) for r in mixed} == {(r.doc_id, r.text) for r in once.collect()}
+
+
 def test_pipeline_keeps_clean_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     stages = dict(corpus_pipeline.STAGES)
