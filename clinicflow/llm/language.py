@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm.texts import map_texts, read_table
+from clinicflow.llm.texts import map_texts, place, read_table
 
 #: Signs like ½ and ²: neither digits nor letters, though Python's word class has them.
 NUMBER_SIGNS = "".join(c for c in map(chr, range(128, 1 << 17)) if c.isnumeric() and not (c.isdecimal() or c.isalpha()))
@@ -175,16 +175,15 @@ def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     """Fit on a bounded sample of `labelled` (text, lang): about `sample_docs` a language.
 
     Rows without text or language, and texts over SAMPLE_CHARS, are not learned from. The
-    sample follows a hash of the text, so reruns agree.
+    sample follows a hash of the text, so reruns agree, and copies of a text count once.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_CHARS)).select("text", "lang")
-    counts = usable.groupBy("lang").count().collect()  # one row a language
+    counts = usable.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("count")).collect()  # one row a language
     if not counts:
         return fit([], [])
     share = F.create_map(*itertools.chain.from_iterable(
         (F.lit(r["lang"]), F.lit(sample_docs / r["count"])) for r in counts))
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    rows = usable.where(place < share[F.col("lang")]).collect()
+    rows = usable.where(place("text") < share[F.col("lang")]).distinct().collect()
     rows.sort(key=lambda r: (r.lang, r.text))
     return fit([r.text for r in rows], [r.lang for r in rows])
 

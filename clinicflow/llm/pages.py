@@ -16,7 +16,7 @@ from html import unescape
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm.texts import map_texts, read_table
+from clinicflow.llm.texts import map_texts, read_table, sample_texts
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|svg|iframe|select|button)\b.*?(?:</\1\s*>|\Z)"
@@ -101,12 +101,9 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
 
 
 def train(pages: DataFrame) -> dict[str, float]:
-    """Learn from about SAMPLE_PAGES of the pages that mark exactly one article, chosen by a hash."""
+    """Learn from about SAMPLE_PAGES of the pages that mark exactly one article, chosen by a hash; copies count once."""
     marked = pages.where(F.length("html").between(1, SAMPLE_CHARS) & (F.size(F.split("html", "(?i)<article")) == 2))
-    share = SAMPLE_PAGES / max(1, marked.count())
-    place = F.pmod(F.xxhash64("html"), F.lit(1 << 30)) / float(1 << 30)
-    rows = marked.where(place < share).select("html").collect()
-    return learn_weights([r.html for r in rows])
+    return learn_weights(sorted(r.html for r in sample_texts(marked, "html", SAMPLE_PAGES).collect()))
 
 
 def extract_main_text(pages: DataFrame, weights: dict[str, float]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +22,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def place(text: str) -> Column:
+    """Where a text lies between 0 and 1 by its hash; a share of all different texts lies below that share."""
+    return F.pmod(F.xxhash64(text), F.lit(1 << 30)) / float(1 << 30)
+
+
+def sample_texts(df: DataFrame, text: str, most: int) -> DataFrame:
+    """About `most` of the different texts in column `text`, chosen by a hash; copies count once."""
+    count = df.agg(F.countDistinct(F.xxhash64(text))).first()[0]
+    return df.where(place(text) < most / max(1, count)).select(text).distinct()
+
+
 def slices(batch: pa.RecordBatch, texts: Sequence[str | None],
            most: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of rows whose texts have about `most` characters together, so temporary arrays stay small."""

@@ -73,6 +73,18 @@ def test_languages_held_out_and_code_switched(spark, sf001):
     assert [(r.lang_pred, r.score) for r in got[1:]] == [("und", 0.0)] * 3
 
 
+def test_training_samples_hold_each_text_once(spark, monkeypatch):
+    rows = [("copied text", "en")] * 3000 + [(f"text number {i}", "en") for i in range(50)]
+    frame = spark.createDataFrame(rows, "text string, lang string")
+    learned = []
+    monkeypatch.setattr(language, "fit", lambda texts, langs: learned.extend(texts))
+    language.train(frame, sample_docs=51)
+    assert sorted(learned) == sorted({t for t, _ in rows})
+    monkeypatch.setattr(pages, "learn_weights", learned.append)
+    pages.train(frame.selectExpr("concat('<article>', text, '</article>') html"))
+    assert len(learned[-1]) == 51
+
+
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(0)
     scores, moves = rng.normal(size=(4, 2)), rng.normal(size=(2, 2))
