@@ -1,11 +1,11 @@
 """Remove long strings that an earlier document already has, byte by byte.
 
 A byte goes if some 50-byte string over it also starts in a document with a smaller doc_id. The
-search sorts suffixes one bucket at a time, and only at cover positions: any two equal 50-byte
-strings hold a cover position at the same offset, here the one whose next bytes have the
+search compares hashes one bucket at a time, and starts from cover positions. Only equal strings
+matter, which equal hashes show, so suffixes need no order. Any two equal 50-byte strings hold a cover position at the same offset, here the one whose next bytes have the
 smallest hash. Neighbouring strings with the same cover position form a run, named by its whole
 content, so strings of a long copy are settled by the names of a few runs. Where runs of
-different documents share the cover suffix but not the name, their strings are sorted one by one.
+different documents share the cover suffix but not the name, their strings are compared one by one.
 
 Texts are packed into slices. A slice sends each distinct key once, with its smallest doc_id,
 and learns whether another slice has an earlier one; so a bucket never holds a row for every copy, and no
