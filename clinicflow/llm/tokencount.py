@@ -18,7 +18,6 @@ import os
 import re
 
 import numpy as np
-import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
@@ -116,8 +115,10 @@ def token_counter(path: str):
             ends[i] = len(chunks)
         if len(machine.states) + len(machine.pairs) > MAX_STATES:
             machine.reset()
-        codes, distinct = pd.factorize(np.array(chunks, dtype=object))
-        each = np.fromiter(map(count_chunk, distinct), np.int64, len(distinct))
+        # Numbered by Python's own string equality, as pandas reads a string only up to a NUL.
+        places = {chunk: i for i, chunk in enumerate(dict.fromkeys(chunks))}
+        codes = np.fromiter(map(places.__getitem__, chunks), np.int64, len(chunks))
+        each = np.fromiter(map(count_chunk, places), np.int64, len(places))
         total = np.concatenate([[0], np.cumsum(each[codes])])[np.concatenate([[0], ends])]
         return np.diff(total) + extra
 
