@@ -99,35 +99,61 @@ def candidate_links(texts: DataFrame) -> DataFrame:
     return close.union(long.join(first, "value").select("u", F.col("id").alias("v")).distinct())
 
 
+def stretches(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of every stretch, end to end."""
+    return np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())
+
+
 def spanning_links(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Links that connect what is linked among `sets` (sorted, distinct): from a first set to others."""
+    """Links that connect what is linked among `sets` (sorted, distinct): from a first set to others.
+
+    Two linked sets share one of their rarest shingles: of n, a quarter and one more are enough.
+    So a set is compared only with those that share such a shingle, and only while they aren't
+    connected yet. Memory grows with the shingles, not with pairs of sets.
+    """
     sizes = np.array([len(s) for s in sets], np.int64)
-    owner, values = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
-    _, codes, counts = np.unique(values, return_inverse=True, return_counts=True)
-    renumbered = np.cumsum(counts > 1) - 1
-    some = counts[codes] > 1
-    owner, codes = owner[some], renumbered[codes[some]]
-    order = np.argsort(codes, kind="stable")
-    owner, codes = owner[order], codes[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, int(codes[-1]) + 1 if len(codes) else 0, 4096):
-        a, b = np.searchsorted(codes, [start, start + 4096])
-        held = np.zeros((len(sets), min(4096, int(codes[-1]) + 1 - start)), np.float32)
-        held[owner[a:b], codes[a:b] - start] = 1
-        common += held @ held.T
-    linked = 100 * common.astype(np.int64) >= PERCENT * (sizes[:, None] + sizes - common.astype(np.int64))
-    free = np.ones(len(sets), bool)
+    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rarity = np.empty(len(counts), np.int64)
+    rarity[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    owner, codes = np.repeat(np.arange(len(sets)), sizes), rarity[codes]
+    order = np.lexsort((codes, owner))
+    codes, counts, starts = codes[order], np.sort(counts), np.cumsum(sizes) - sizes
+    rare = np.arange(len(codes)) - np.repeat(starts, sizes) < np.repeat(sizes - -(-PERCENT * sizes // 100) + 1, sizes)
+    rare &= counts[codes] > 1
+    first_rare = np.concatenate([[0], np.cumsum(rare)])[np.append(starts, len(codes))]
+    rare_codes, holder = codes[rare], owner[rare]
+    by_code = np.argsort(rare_codes, kind="stable")
+    listed_codes, listed = rare_codes[by_code], holder[by_code]
+    list_start = np.searchsorted(listed_codes, np.arange(len(counts) + 1))
+
+    free, left, at_listing = np.ones(len(sets), bool), len(sets), len(sets)
+    held = np.zeros(len(counts), bool)
     for first in range(len(sets)):
-        if free[first]:
-            reached = np.zeros(len(sets), bool)
-            edge = np.array([first])
-            while len(edge):
-                reached[edge] = True
-                edge = np.flatnonzero(linked[edge].any(axis=0) & ~reached)
-            free &= ~reached
-            reached[first] = False
-            for other in np.flatnonzero(reached):
-                yield first, int(other)
+        if not free[first]:
+            continue
+        free[first], left, waiting = False, left - 1, [first]
+        while waiting:
+            one = waiting.pop()
+            if 2 * left < at_listing:  # drop connected sets from the lists
+                some = free[listed]
+                listed_codes, listed, at_listing = listed_codes[some], listed[some], left
+                list_start = np.searchsorted(listed_codes, np.arange(len(counts) + 1))
+            mine = rare_codes[first_rare[one]:first_rare[one + 1]]
+            others = listed[stretches(list_start[mine], list_start[mine + 1] - list_start[mine])]
+            others = np.unique(others[free[others]])
+            if not len(others):
+                continue
+            own = codes[starts[one]:starts[one] + sizes[one]]
+            held[own] = True
+            inside = held[codes[stretches(starts[others], sizes[others])]]
+            common = np.add.reduceat(inside, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+            held[own] = False
+            others = others[100 * common >= PERCENT * (sizes[one] + sizes[others] - common)].tolist()
+            free[others] = False
+            left -= len(others)
+            waiting += others
+            for other in others:
+                yield first, other
 
 
 def confirmed_links(docs: DataFrame, members: DataFrame) -> DataFrame:
