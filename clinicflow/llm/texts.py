@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 SPACE = r"\t-\r \x85\xa0  -     　"
 
 #: Characters of text that one call of a text function gets at most, beyond its first text.
-SLICE_CHARS = 6_000_000
+SLICE_CHARS = 1_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,5 +70,7 @@ def map_texts(df: DataFrame, keep: Sequence[str], text: str,
                            for f in new.fields]
                 yield pa.RecordBatch.from_arrays(
                     [x.cast(f.type) for x, f in zip(arrays, out_schema)], schema=out_schema)
+            del batch, texts
+            pa.default_memory_pool().release_unused()
 
     return df.select(*keep, F.col(text).alias("_text")).mapInArrow(run, schema)

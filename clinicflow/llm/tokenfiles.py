@@ -8,7 +8,6 @@ the dictionary by hash; the dictionary itself is a table of one row beside the b
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import itertools
 import os
@@ -23,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinicflow.llm.texts import SPACE, read_table, slices
+from clinicflow.llm.texts import SPACE, read_table, sample_texts, slices
 from clinicflow.session import scratch_dir
 
 CHUNK = re.compile(rf"[^{SPACE}]+")
@@ -33,8 +32,8 @@ CONTROLS = re.compile("[\x1c-\x1f]")
 LATIN = "".join(c for c in map(chr, range(65, 256)) if c.isalpha() and c not in "ªºµ")
 WORD_AND_SIGNS = re.compile(rf"([{LATIN}]+)([!-/:-@\[-`{{-~]*)")
 
-#: Documents and characters of text that the shared dictionary is trained on, and its size.
-SAMPLE_DOCS, SAMPLE_CHARS, DICTIONARY_BYTES = 2_000, 8_000_000, 64 << 10
+#: About how many different texts the shared dictionary is trained on, the longest of them, and its size.
+SAMPLE_DOCS, SAMPLE_CHARS, DICTIONARY_BYTES = 2_000, 20_000, 64 << 10
 
 #: Compressed bytes after which a block ends, and cached chunks after which a worker starts anew.
 BLOCK_BYTES, MAX_CACHED = 4 << 20, 400_000
@@ -118,8 +117,8 @@ class ChunkEncoder:
             yield pool[at].astype("<u4", copy=False)
 
 
-@functools.lru_cache(maxsize=1)
 def encoder(path: str, end_id: int) -> ChunkEncoder:
+    """A new encoder for one task. It isn't kept for the next, as workers also run tasks that need the memory."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks are the parallelism
     return ChunkEncoder(path, end_id)
 
@@ -128,14 +127,8 @@ def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int) -> bytes:
     """A zstandard dictionary from a bounded sample of documents; empty if there are too few."""
     import zstandard
 
-    texts = docs.select("text").where("length(text) between 1 and 20000").limit(SAMPLE_DOCS)
-    got, size = [], 0
-    for row in texts.toLocalIterator():
-        got.append(row.text)
-        size += len(row.text)
-        if size > SAMPLE_CHARS:
-            break
-    samples = [x.tobytes() for x in encoder(tokenizer, end_id).encode(got)]
+    texts = sample_texts(docs.where(F.length("text").between(1, SAMPLE_CHARS)), "text", SAMPLE_DOCS)
+    samples = [x.tobytes() for x in encoder(tokenizer, end_id).encode(sorted(r.text for r in texts.collect()))]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # too little to learn from
@@ -146,7 +139,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int) ->
     """Encode `docs` (doc_id, text) into new token file `path`, in ascending doc_id order.
 
     A null text is an empty document, which holds the end id alone; repeated doc_ids stand side
-    by side and a null doc_id is stored as -1. The documents are dealt to tasks by ranges of
+    by side and so do those without one. The documents are dealt to tasks by ranges of
     doc_id before they are encoded, so ids are neither shuffled nor encoded twice.
     """
     import zstandard
@@ -176,7 +169,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int) ->
             part = batch.column(0)[0].as_py() if part is None and batch.num_rows else part
             for a, b in slices(batch, texts):
                 for doc, x in zip(numbers[a:b], model.encode([t or "" for t in texts[a:b]])):
-                    ids.append(-1 if doc is None else doc)
+                    ids.append(doc)
                     counts.append(len(x))
                     frames.append(press.compress(x.tobytes()))
                     size += len(frames[-1])
@@ -217,7 +210,7 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
                 ids = [press.decompress(frames[a:b]) for a, b in zip(at, at[1:])]
                 counts = np.array([len(x) // 4 for x in ids], np.int64)
                 yield pa.RecordBatch.from_pandas(pd.DataFrame({
-                    "doc_id": pd.array([None if d == -1 else d for d in row["doc_ids"]], "Int64"),
+                    "doc_id": pd.array(row["doc_ids"], "Int64"),
                     "start": row["first"] + np.cumsum(counts) - counts, "n_tokens": counts,
                     "ids_crc32": np.array([zlib.crc32(x) for x in ids], np.int64)}), preserve_index=False)
 
