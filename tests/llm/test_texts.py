@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from clinicflow.llm.components import connected_components
 DOCS = "doc_id long, text string"
 # Made up for the tests: odd signs, special strings, contractions, white space of all kinds.
 ODD = ["", "  ", "it's we'll 'S 12 ab12cd!!! ..", "<|endoftext|>x  <|endoftext|>", "日本語 текст \x1c\x1d a　b  ",
-       "é ́x ΑΣ. İ, ǅ.", " " * 300 + "x" + "=" * 200, "a" * 3000]
+       "é ́x ΑΣ. İ, ǅ.", " " * 300 + "x" + "=" * 200, "a" * 3000, " the\0unusualness", " the", "\0"]
 
 
 def odd_texts(n=400):
@@ -40,7 +41,7 @@ def test_token_counts_equal_the_library(spark):
 
 def test_token_file_round_trip(spark, tmp_path):
     texts, path = odd_texts(), tokenizer("word_bpe_49k.json")
-    rows = [(i, t) for i, t in enumerate(texts)] + [(10_000, None)]
+    rows = [(i, t) for i, t in enumerate(texts, -1)] + [(10_000, None)]
     random.Random(2).shuffle(rows)
     file = str(tmp_path / "ids")
     got = tokenfiles.encode_documents(spark.createDataFrame(rows, DOCS), path, path=file).orderBy("doc_id").collect()
@@ -141,6 +142,15 @@ def test_near_duplicates_in_blocks(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == linked(rows)
 
 
+def test_many_texts_that_share_all_but_a_number():
+    # Made-up notices: short ones are too different, long ones near copies of one another.
+    short = [neardup.shingle_set(f"please note that member {i} has a new class today") for i in range(50_000)]
+    assert list(neardup.spanning_links(short)) == []
+    around = " ".join(f"w{i}" for i in range(20))
+    long = [neardup.shingle_set(f"{around} {i} {around.upper()} end {around[::-1]}") for i in range(20_000)]
+    assert len(set(neardup.spanning_links(long))) == len(long) - 1
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 100), (70, 80)]
     got = dict(connected_components(spark.createDataFrame(edges, "u long, v long")).collect())
@@ -263,4 +273,59 @@ def test_page_text(spark):
     frame = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: (r.text, r.n_chars) for r in pages.extract_main_text(frame, pages.learn_weights([page] * 3)).collect()}
     want = "Head & line One bold word. Two."
+    open_head = page.replace("</head>", "").replace("<nav>", "<body><nav>", 1)
+    assert pages.main_text(open_head, pages.learn_weights([page] * 3)) == want
     assert got == {1: (want, len(want)), 2: ("", 0), 3: ("", 0)}
+
+
+class ArticleText(HTMLParser):
+    """The text of the article element by a full parse, without forms, scripts, asides and comments."""
+
+    BLOCKS = {"article", "div", "p", "h1", "h2", "h3", "ul", "ol", "li", "section", "blockquote", "table", "tr", "td", "br", "pre"}
+
+    def __init__(self, html):
+        super().__init__()
+        self.open, self.parts = [], []
+        self.feed(html)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        if tag in self.BLOCKS:
+            self.parts.append(" ")
+        if tag not in pages.VOID:
+            hints = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+            self.open.append((tag, tag in ("form", "aside", "script", "style", "footer", "header", "nav", "button")
+                              or tag != "article" and bool(pages.ASIDE_HINT.search(hints))))
+
+    def handle_endtag(self, tag):
+        if any(t == tag for t, _ in self.open):
+            while self.open.pop()[0] != tag:
+                pass
+        if tag in self.BLOCKS:
+            self.parts.append(" ")
+
+    def handle_data(self, data):
+        if any(t == "article" for t, _ in self.open) and not any(x for _, x in self.open):
+            self.parts.append(data)
+
+
+def test_page_texts_equal_their_articles(spark, sf001):
+    table = [r for r in spark.read.parquet(f"{sf001}/pages.parquet").collect() if r.html and r.html.count("<article") == 1]
+    got = {r.page_id: r.text for r in pages.page_texts(spark, sf001).collect()}
+    same = sum(" ".join("".join(ArticleText(r.html).parts).split()) == got[r.page_id] for r in table)
+    assert len(table) > 50 and same >= 0.98 * len(table)
+
+
+def test_no_documents_and_one_very_long_text(spark, sf001):
+    """Empty tables give no rows; a text of three million characters is read to its end."""
+    long = "the quick brown fox " * 150_000 + "used under the mit license"
+    items = spark.createDataFrame([(1, "a question of many words in all? and its answer here.")], "item_id long, text string")
+    model = language.train(spark.read.parquet(f"{sf001}/documents.parquet"))
+    empty, one = spark.createDataFrame([], DOCS), spark.createDataFrame([(1, long)], DOCS)
+    for run in (neardup.near_duplicates, licenses.scan_licenses, repeats.remove_repeats,
+                lambda d: language.identify_languages(d, model), lambda d: decontaminate.contaminated(d, items),
+                lambda d: tokencount.count_tokens(d, tokenizer("byte_bpe_50k.json"))):
+        assert run(empty).collect() == []
+    assert licenses.scan_licenses(one).first().last_word == 600_001
+    assert neardup.near_duplicates(one).first().n_shingles == 9
+    assert tokencount.count_tokens(one, tokenizer("byte_bpe_50k.json")).first().n_tokens > 600_000
