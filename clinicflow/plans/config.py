@@ -101,3 +101,5 @@ LATE_HOURS = 48
 # Days after order creation from which an unpaid balance goes to collections follow-up.
 STALE_AFTER_DAYS = 30
 PDC_PERIOD_END = "2025-12-31"
+# Days without supply after which a therapy counts as stopped.
+SUPPLY_GRACE_DAYS = 28

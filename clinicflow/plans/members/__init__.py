@@ -1,5 +1,6 @@
 """Member, visit, class and staff jobs, and the cross-table reference audit."""
 
+from clinicflow.plans.members.erasure import ErasureError, erase_members
 from clinicflow.plans.members.jobs import (
     class_fill,
     class_roster_clean,
@@ -16,5 +17,5 @@ from clinicflow.plans.members.jobs import (
 __all__ = [
     "member_current_upsert", "upsert_members", "read_member_table", "member_version_history",
     "visit_snapshot_clean", "write_visit_snapshot", "class_roster_clean", "class_fill",
-    "staff_display_names", "reference_integrity_audit",
+    "staff_display_names", "reference_integrity_audit", "erase_members", "ErasureError",
 ]

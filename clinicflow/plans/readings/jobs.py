@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,23 +19,25 @@ from clinicflow.sources.tables import Tables, job
 
 
 @job
-def body_composition_readings(t: Tables, provider: str = C.BODY_PROVIDER) -> DataFrame:
-    """Typed body metrics of InBody readings; a metric survives only as a plain unsigned decimal.
+def body_composition_readings(t: Tables, provider: str = C.BODY_PROVIDER,
+                              metrics: Sequence[str] = C.BODY_METRICS) -> DataFrame:
+    """Typed body `metrics` of InBody readings; a metric survives only as a plain unsigned decimal.
 
-    Provider must match exactly (case and spaces count). Each JSON document is parsed once.
+    Provider must match exactly (case and spaces count). Each JSON document is parsed once, for
+    the asked metrics only, and copies are dropped by id once the documents are gone.
     """
     m = t.measurements.select("id", "member_id", "provider", "date", "data")
-    # Repeated rows are equal, so the small typed rows are compared rather than the documents.
-    return body_metrics(m, provider).drop("provider").distinct()
+    return drop_copies(body_metrics(m, provider, metrics).drop("provider"), ["id"])
 
 
-def body_metrics(readings: DataFrame, provider: str = C.BODY_PROVIDER) -> DataFrame:
+def body_metrics(readings: DataFrame, provider: str = C.BODY_PROVIDER,
+                 metrics: Sequence[str] = C.BODY_METRICS) -> DataFrame:
     """Row-wise part of the InBody typing: keep `provider` rows and add one typed column per
     metric in place of `data`. Works on batch and streaming readings alike."""
     doc = J.parse("data")
     keep = [c for c in readings.columns if c != "data"]
     return (readings.filter(F.col("provider") == provider)
-            .select(*keep, *[J.plain_decimal_at(doc, f"$.{k}").alias(k) for k in C.BODY_METRICS]))
+            .select(*keep, *[J.plain_decimal_at(doc, f"$.{k}").alias(k) for k in metrics]))
 
 
 @job
@@ -92,7 +95,7 @@ def measurement_quarantine(t: Tables, providers: tuple[str, ...] = (C.BODY_PROVI
 
 @job
 def valid_weights(t: Tables) -> DataFrame:
-    return (body_composition_readings(t)
+    return (body_composition_readings(t, metrics=["weight"])
             .filter(F.col("member_id").isNotNull() & F.col("date").isNotNull()
                     & F.col("weight").isNotNull())
             .select("id", "member_id", "date", "weight"))
@@ -102,8 +105,8 @@ def valid_weights(t: Tables) -> DataFrame:
 def member_monthly_weight(t: Tables) -> DataFrame:
     """Readings count, min, max and last weight per member and calendar month.
 
-    A hash aggregation with a max(struct) for the last weight, so a member holding a large
-    share of readings is combined map-side rather than sorted in a single task.
+    The last weight is a max(struct), so the readings of a member who has a large share of them
+    are combined before the shuffle rather than ranked in a single task.
     """
     w = valid_weights(t).withColumn("month", month_start(F.col("date")))
     return (w.groupBy("member_id", "month")
@@ -120,7 +123,7 @@ def nearest_reading_per_visit(t: Tables) -> DataFrame:
     visits = drop_copies(t.visits.filter((F.col("state") == C.STATE_ATTENDED)
                                          & F.col("client_id").isNotNull())
                          .select("id", "client_id", "date"), ["id"])
-    readings = (body_composition_readings(t)
+    readings = (body_composition_readings(t, metrics=["weight", "bmi"])
                 .filter(F.col("member_id").isNotNull() & F.col("date").isNotNull())
                 .select("id", "member_id", "date", "weight", "bmi"))
     joined = nearest_by_date(visits, readings, anchor_key="client_id", anchor_date="date",
@@ -140,7 +143,7 @@ def approx_weight_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
     `percentile_approx` keeps a bounded sketch per group and merges partial sketches, so
     no month's weights are ever gathered in one place. Relative rank error is 1/accuracy.
     """
-    w = (body_composition_readings(t)
+    w = (body_composition_readings(t, metrics=["weight"])
          .filter(F.col("date").isNotNull() & F.col("weight").isNotNull())
          .select(month_start(F.col("date")).alias("month"),
                  F.col("weight").cast("double").alias("weight")))
