@@ -17,7 +17,6 @@ import json
 import os
 from array import array
 from collections.abc import Iterable, Iterator
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import regex
@@ -30,7 +29,7 @@ from clinicflow.llm.tokencount import CHUNK, WORD, byte_letters
 LAST_CUT = regex.compile(rf"(?r)(?<=[^{SPACE}])[{SPACE}]")
 
 #: Characters of a piece, characters that a window of a long word goes on by, and chunks kept in memory.
-PIECE, WINDOW, MAX_KNOWN = 1 << 16, 1 << 10, 300_000
+PIECE, WINDOW, MAX_KNOWN = 1 << 16, 1 << 8, 800_000
 
 
 def lookahead(merges: Iterable[tuple[str, str]]) -> int:
@@ -61,25 +60,18 @@ class Transducer:
         self.known: dict[str, bytes] = {}
 
     def merge(self, word: str) -> list[str]:
-        """The tokens of `word`, written in byte letters, by all merges in order of rank."""
-        ranks, parts, n = self.ranks, list(word), len(word)
-        after, before = list(range(1, n + 1)), list(range(-1, n))
-        heap = [(ranks[pair], i) for i, pair in enumerate(zip(word, word[1:])) if pair in ranks]
-        heapify(heap)
-        while heap:
-            rank, i = heappop(heap)
-            j = after[i]
-            if j == n or not parts[i] or ranks.get((parts[i], parts[j])) != rank:
-                continue  # one of the two has gone into another token since
-            parts[i], parts[j] = parts[i] + parts[j], ""
-            k = after[i] = after[j]
-            before[k] = i
-            if k < n and (r := ranks.get((parts[i], parts[k]))) is not None:
-                heappush(heap, (r, i))
-            h = before[i]
-            if h >= 0 and (r := ranks.get((parts[h], parts[i]))) is not None:
-                heappush(heap, (r, h))
-        return [p for p in parts if p]
+        """The tokens of `word`, written in byte letters, by all merges in order of rank, leftmost first."""
+        parts, rank, never = list(word), self.ranks.get, len(self.ranks)
+        ranks = [rank(pair, never) for pair in zip(word, word[1:])]
+        while ranks and (least := min(ranks)) < never:
+            i = ranks.index(least)
+            del ranks[i]
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), never)
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), never)
+        return parts
 
     def in_letters(self, text: str) -> str:
         return text.encode().decode("latin-1").translate(self.letters)
