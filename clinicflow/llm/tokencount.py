@@ -7,7 +7,7 @@ may still grow, with the last token before each. States are built when first rea
 
 At white space the automaton is back in its start state whatever it read before, so the state
 map of every chunk between such points is constant and composing the chunk maps by a prefix
-scan is a running sum of their counts. Repeated chunks of a batch are run once.
+scan is a running sum of their counts. Repeated chunks are run once.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ WORD = regex.compile(
 #: white space up to that.
 CHUNK = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
-#: States and pair checks that a task keeps before it starts afresh; this bounds memory only.
-MAX_STATES = 600_000
+#: States and pair checks, and chunks, that a worker keeps before it starts afresh; this bounds memory only.
+MAX_STATES, MAX_CHUNKS = 600_000, 400_000
 
 
 def byte_letters() -> list[str]:
@@ -101,8 +101,14 @@ def token_counter(path: str):
     machine = CountingTransducer(path)
     special = re.compile("|".join(map(re.escape, machine.special)) or r"(?!)")
 
-    def count_chunk(chunk: str) -> int:
-        return sum(machine.count(w.encode()) for w in WORD.findall(chunk))
+    class Counts(dict):
+        """Tokens of every chunk looked up so far."""
+
+        def __missing__(self, chunk: str) -> int:
+            self[chunk] = n = sum(machine.count(w.encode()) for w in WORD.findall(chunk))
+            return n
+
+    known = Counts()
 
     def counts(texts: list[str]) -> np.ndarray:
         chunks: list[str] = []
@@ -115,11 +121,10 @@ def token_counter(path: str):
             ends[i] = len(chunks)
         if len(machine.states) + len(machine.pairs) > MAX_STATES:
             machine.reset()
-        # Numbered by Python's own string equality, as pandas reads a string only up to a NUL.
-        places = {chunk: i for i, chunk in enumerate(dict.fromkeys(chunks))}
-        codes = np.fromiter(map(places.__getitem__, chunks), np.int64, len(chunks))
-        each = np.fromiter(map(count_chunk, places), np.int64, len(places))
-        total = np.concatenate([[0], np.cumsum(each[codes])])[np.concatenate([[0], ends])]
+        if len(known) > MAX_CHUNKS:
+            known.clear()
+        each = np.fromiter(map(known.__getitem__, chunks), np.int64, len(chunks))
+        total = np.concatenate([[0], np.cumsum(each)])[np.concatenate([[0], ends])]
         return np.diff(total) + extra
 
     return counts
