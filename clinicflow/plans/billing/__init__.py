@@ -5,11 +5,13 @@ from clinicflow.plans.billing.jobs import (
     bill_balances,
     bill_cash_flows,
     bill_settlement_states,
+    client_cohort_value,
     daily_branch_takings,
     late_transaction_audit,
     outstanding_by_branch_month,
     paid_order_bills,
     payment_method_breakdown,
+    revenue_cash_reconciliation,
     settled_root_orders,
     settlement_anomalies,
     settlement_states_from,
@@ -21,4 +23,5 @@ __all__ = [
     "settled_root_orders", "paid_order_bills", "payment_method_breakdown",
     "daily_branch_takings", "outstanding_by_branch_month", "settlement_anomalies",
     "late_transaction_audit", "stale_outstanding_bills", "settlement_states_from",
+    "client_cohort_value", "revenue_cash_reconciliation",
 ]

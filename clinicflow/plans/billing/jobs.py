@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.time import date_lit, local_date, local_time, month_start, ntz, utc_bound
@@ -243,3 +243,57 @@ def late_transaction_audit(t: Tables, hours: int = C.LATE_HOURS) -> DataFrame:
     return distinct_details(late.select("detail_id", "bill_id", "paid_at", "created_at")).select("detail_id", "bill_id", "paid_at", "created_at",
                        F.timestamp_diff("HOUR", F.col("paid_at"), F.col("created_at"))
                        .cast("bigint").alias("lag_hours"))
+
+
+@job
+def client_cohort_value(t: Tables) -> DataFrame:
+    """Clients by the local month of their first payment: how many pay in later months, and their worth so far.
+
+    One row per cohort and month with any receipt or refund. Amounts before a client's first payment,
+    and those of clients who never paid, are left out, as are details without client or payment time.
+    Details are summed per client and month first, so a client's window holds one row a month.
+    """
+    details = distinct_details(t.bill_transactions.select("detail_id", "bill_id", "transaction_type", "paid_at", "amount")
+                               .filter(F.col("transaction_type").isin(*C.CASH_TRANSACTION_TYPES)))
+    per_bill = details.groupBy("bill_id", month_start(local_date("paid_at")).alias("month")).agg(
+        F.sum("amount").alias("net"), F.coalesce(F.max(F.col("amount") > 0), F.lit(False)).alias("paid"))
+    owners = (t.bills.select(F.col("id").alias("bill_id"), "order_id")
+              .join(t.clinic_orders.select(F.col("id").alias("order_id"), "client_id"), "order_id")
+              .filter(F.col("client_id").isNotNull()))
+    months = (per_bill.filter(F.col("month").isNotNull()).join(owners, "bill_id")
+              .groupBy("client_id", "month").agg(F.sum("net").alias("net"), F.max("paid").alias("paid")))
+    joined = F.min(F.when(F.col("paid"), F.col("month"))).over(Window.partitionBy("client_id"))
+    since = F.months_between("month", "cohort").cast("int")
+    cells = (months.withColumn("cohort", joined).filter(F.col("month") >= F.col("cohort"))
+             .groupBy("cohort", since.alias("month_number"))
+             .agg(F.count_if("paid").alias("paying_clients"), F.coalesce(F.sum("net"), F.lit(0)).alias("net")))
+    so_far = Window.partitionBy("cohort").orderBy("month_number").rowsBetween(Window.unboundedPreceding, 0)
+    return cells.select("cohort", "month_number", F.first("paying_clients").over(so_far).alias("cohort_clients"),
+                        "paying_clients", _money(F.col("net")).alias("net_amount"),
+                        _money(F.sum("net").over(so_far)).alias("value_to_date"))
+
+
+@job
+def revenue_cash_reconciliation(t: Tables) -> DataFrame:
+    """Revenue credited to sellers beside money actually kept, per root order.
+
+    Credited are the payments recorded on top-level order lines, kept are receipts less refunds of the
+    order's bills; void orders count. An order missing from `clinic_orders` is its own root, without a
+    branch. Both sides are summed per order before they meet, so each join sees one row per order.
+    """
+    lines = t.order_lines.filter(F.col("parent_id").isNull() & (F.size("payments") > 0))
+    paid = F.aggregate("payments", F.lit(0).cast("decimal(28,2)"),
+                       lambda total, p: (total + F.coalesce(p["amount"], zero())).cast("decimal(28,2)"))
+    credited = lines.groupBy("order_id").agg(F.sum(paid).alias("credited"))
+    details = distinct_details(t.bill_transactions.select("detail_id", "bill_id", "transaction_type", "amount")
+                               .filter(F.col("transaction_type").isin(*C.CASH_TRANSACTION_TYPES)))
+    kept = (details.groupBy("bill_id").agg(F.sum("amount").alias("kept"))
+            .join(t.bills.select(F.col("id").alias("bill_id"), "order_id"), "bill_id")
+            .groupBy("order_id").agg(F.sum("kept").alias("kept")))
+    orders = t.clinic_orders.select(F.col("id").alias("order_id"), "parent_id")
+    roots = (credited.unionByName(kept, allowMissingColumns=True).join(orders, "order_id", "left")
+             .groupBy(F.coalesce("parent_id", "order_id").alias("root_order_id"))
+             .agg(*(_money(F.coalesce(F.sum(c), F.lit(0))).alias(c) for c in ("credited", "kept"))))
+    branches = t.clinic_orders.select(F.col("id").alias("root_order_id"), "branch_id")
+    return roots.join(branches, "root_order_id", "left").select(
+        "root_order_id", "branch_id", "credited", "kept", _money(F.col("credited") - F.col("kept")).alias("difference"))

@@ -103,3 +103,17 @@ STALE_AFTER_DAYS = 30
 PDC_PERIOD_END = "2025-12-31"
 # Days without supply after which a therapy counts as stopped.
 SUPPLY_GRACE_DAYS = 28
+
+# Visit forecast: first day and number of days forecast; the days before it that set a branch's level
+# and its weekday shares; and the visits added to every weekday.
+FORECAST_START = "2025-11-01"
+FORECAST_DAYS = 28
+FORECAST_LEVEL_DAYS = 84
+FORECAST_SEASON_DAYS = 364
+FORECAST_PRIOR = 20.0
+
+# Refill recalls: the day they are made, and how near to it a client's supply ends.
+RECALL_AS_OF = "2025-12-01"
+RECALL_WINDOW_DAYS = 28
+# Length of the periods of a weight loss curve.
+CURVE_PERIOD_DAYS = 28
