@@ -9,6 +9,7 @@ definite or longer rule are dropped, and so is a name without a version where on
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +85,9 @@ NAMES = {
     "cc-by-nd-long": ("creative commons", r"creative commons attribution no ?deriv\w*(?: [1234] [05])?"),
 }
 
+#: Bytes of the blocks by which detections find those around them; most detections are shorter.
+BLOCK = 128
+
 #: How sure a signature makes a detection.
 SIGNED = 0.9
 
@@ -121,17 +125,35 @@ RULES += [rule(label.removesuffix("-long"), priority, (keyword, around), phrase.
 KEYWORDS = frozenset().union(*(r.keywords for r in RULES))
 
 
-def detections(words: bytes) -> list[tuple[int, int, Rule]]:
-    """(start, end, rule) of what remains after suppression, in `words` with single spaces around each word."""
-    present = {k for k in KEYWORDS if k in words}
-    found = [(m.start(), m.end(), r) for r in RULES if r.keywords <= present for m in r.pattern.finditer(words)] if present else []
-    found.sort(key=lambda d: (d[2].priority, d[0] - d[1], d[0], d[2].label))
+def blocks(start: int, end: int) -> range:
+    """The blocks of the text that a detection touches."""
+    return range(start // BLOCK, end // BLOCK + 1)
+
+
+def suppressed(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]:
+    """What remains of `found`, the most definite first.
+
+    Kept detections are filed by the blocks they touch, so each one meets only those around it and
+    the work grows with the number of detections, not with its square.
+    """
     kept: list[tuple[int, int, Rule]] = []
-    for start, end, rule in found:
-        if not any(a <= start and end <= b for a, b, _ in kept):
+    near: defaultdict[int, list[tuple[int, int, Rule]]] = defaultdict(list)
+    for start, end, rule in sorted(found, key=lambda d: (d[2].priority, d[0] - d[1], d[0], d[2].label)):
+        if not any(a <= start and end <= b for a, b, _ in near[start // BLOCK]):
             kept.append((start, end, rule))
+            for block in blocks(start, end):
+                near[block].append((start, end, rule))
     return [(start, end, rule) for start, end, rule in kept
-            if not any(a < end and start < b and r.label.startswith(f"{rule.label}-") for a, b, r in kept)]
+            if not any(a < end and start < b and r.label.startswith(f"{rule.label}-")
+                       for block in blocks(start, end) for a, b, r in near[block])]
+
+
+def detections(words: bytes) -> list[tuple[int, int, Rule]]:
+    """(start, end, rule) of what remains after suppression, in `words` with single spaces around each word."""
+    present = {k for k in KEYWORDS if k in words}
+    if not present:
+        return []
+    return suppressed([(m.start(), m.end(), r) for r in RULES if r.keywords <= present for m in r.pattern.finditer(words)])
 
 
 def scan(text: str | None) -> tuple:

@@ -216,6 +216,28 @@ def test_license_texts_headers_and_plain_names(text, labels):
     assert licenses.scan(text)[5] == labels
 
 
+def test_license_suppression_equals_comparing_all_pairs():
+    rng = random.Random(5)
+    parts = ["licensed under the", "mit", "gpl", "license", "version 2", "or later", "cc by", "nc", "sa 4 0", "bsd", "3 clause",
+             "spdx license identifier", "apache", "released under", "terms of the", "x"]
+    for _ in range(200):
+        words = f" {' '.join(rng.choices(parts, k=rng.randint(1, 60)))} ".encode()
+        found = [(m.start(), m.end(), r) for r in licenses.RULES for m in r.pattern.finditer(words)]
+        kept = []
+        for a, b, rule in sorted(found, key=lambda d: (d[2].priority, d[0] - d[1], d[0], d[2].label)):
+            if not any(c <= a and b <= d for c, d, _ in kept):
+                kept.append((a, b, rule))
+        kept = [(a, b, r) for a, b, r in kept
+                if not any(c < b and a < d and other.label.startswith(f"{r.label}-") for c, d, other in kept)]
+        assert licenses.detections(words) == kept
+
+
+def test_a_text_of_many_license_statements():
+    n = 50_000
+    assert licenses.scan("Released under the MIT license. " * n)[:6] == (5 * n, n, 1, 5 * n - 4, "mit", "mit")
+    assert len(licenses.detections(b" released under the mit license" * n + b" ")) == n
+
+
 def test_license_signatures_hold_their_keywords():
     for keyword, signatures in licenses.SIGNATURES.items():
         for words in signatures:
