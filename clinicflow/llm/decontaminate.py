@@ -79,6 +79,28 @@ def needed_share(question: list[bytes], answer: list[bytes], whole: list[bytes],
     return max(0.001, 0.999 - lost)  # a little less, for rounding
 
 
+@dataclass
+class Entries:
+    """Values by term and block, for many terms at once; only those that exist are stored."""
+
+    first: np.ndarray  # place of each term's first value, and the end
+    block: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def of(cls, terms: list[dict[int, float]]) -> Entries:
+        first = np.cumsum([0] + [len(t) for t in terms])
+        return cls(first, np.fromiter((b for t in terms for b in t), np.int64, first[-1]),
+                   np.fromiter((x for t in terms for x in t.values()), np.float32, first[-1]))
+
+    def sums(self, place: np.ndarray, term: np.ndarray, places: int, blocks: int) -> np.ndarray:
+        """places x blocks: the values of every `term` summed at its `place`."""
+        count = self.first[term + 1] - self.first[term]
+        at = np.arange(count.sum()) + np.repeat(self.first[term] - np.cumsum(count) + count, count)
+        cells = np.repeat(place, count) * blocks + self.block[at]
+        return np.bincount(cells, self.value[at], places * blocks).reshape(places, blocks)
+
+
 @dataclass
 class ItemIndex:
     """Inverted index of test items; impacts are shares of the score that a copy of the item needs."""
@@ -89,8 +111,8 @@ class ItemIndex:
     terms: dict[bytes, int]
     postings: list[list[tuple[int, float]]]
     longest: int
-    bounds: np.ndarray = field(repr=False)  # term x block: largest impact
-    rare: np.ndarray = field(repr=False)  # the same without each item's commonest words
+    bounds: list[dict[int, float]] = field(repr=False)  # by term: largest impact in each block that has it
+    rare: Entries = field(repr=False)  # the same without each item's commonest words
 
     @classmethod
     def build(cls, items: list[tuple]) -> ItemIndex:
@@ -100,8 +122,8 @@ class ItemIndex:
         mean = sum(sum(bag.values()) for bag in bags) / max(1, len(bags))
         terms = {w: k for k, w in enumerate(df)}
         postings: list[list[tuple[int, float]]] = [[] for _ in terms]
-        bounds = np.zeros((len(terms), -(-len(items) // BLOCK)), np.float32)
-        rare = np.zeros_like(bounds)
+        bounds: list[dict[int, float]] = [{} for _ in terms]
+        rare: list[dict[int, float]] = [{} for _ in terms]
         parts = [(*question_and_answer(t), words_of(t)) for _, t in items]
         needed = []
         for n, bag in enumerate(bags):
@@ -112,18 +134,17 @@ class ItemIndex:
             needed.append(needed_share(*parts[n], {w: x / own for w, x in impact.items()}))
             own, common = own * needed[n], 0.0
             for w, x in sorted(impact.items(), key=lambda y: (-df[y[0]], y[0])):
-                at, common = (terms[w], n // BLOCK), common + x / own
-                postings[terms[w]].append((n, x / own))
-                bounds[at] = max(bounds[at], x / own)
-                if common > COMMON:
-                    rare[at] = max(rare[at], x / own)
+                term, block, common = terms[w], n // BLOCK, common + x / own
+                postings[term].append((n, x / own))
+                for table in (bounds, rare) if common > COMMON else (bounds,):
+                    table[term][block] = max(table[term].get(block, 0.0), x / own)
         return cls([i for i, _ in items], [tuple(map(shingles, p)) for p in parts], needed,
-                   terms, postings, max([sum(bag.values()) for bag in bags], default=1), bounds, rare)
+                   terms, postings, max([sum(bag.values()) for bag in bags], default=1), bounds, Entries.of(rare))
 
     def search(self, terms: list[int], threshold: float) -> list[tuple[int, float]]:
         """All items that the distinct `terms` score `threshold` or more, by block-max WAND."""
         lists = [self.postings[t] for t in terms]
-        most = [float(self.bounds[t].max()) for t in terms]
+        most = [max(self.bounds[t].values()) for t in terms]
         at, found, end = [0] * len(lists), [], len(self.ids)
         here = lambda k: lists[k][at[k]][0] if at[k] < len(lists[k]) else end
         order = list(range(len(lists)))
@@ -139,7 +160,7 @@ class ItemIndex:
                 return found
             ready = [k for k in order if here(k) <= pivot]
             block = pivot // BLOCK
-            if sum(float(self.bounds[terms[k], block]) for k in ready) < threshold:
+            if sum(self.bounds[terms[k]].get(block, 0.0) for k in ready) < threshold:
                 # No item before the next list's or the next block's can reach the threshold.
                 goal = min([(block + 1) * BLOCK, end] + [here(k) for k in order if here(k) > pivot])
             elif here(order[0]) == pivot:
@@ -166,12 +187,11 @@ class ItemIndex:
         if not len(owner) or not self.ids:
             return
         # Bound every passage by its distinct rarer words.
-        telling = np.append(self.rare.any(axis=1), False)
+        telling = np.append(np.diff(self.rare.first) > 0, False)
         hits = np.flatnonzero(telling[codes])
         place, term = np.divmod(np.unique((np.searchsorted(starts, hits, side="right") - 1)
                                           * len(self.terms) + codes[hits]), len(self.terms))
-        half = np.stack([np.bincount(place, self.rare[term, b], len(starts))
-                         for b in range(self.rare.shape[1])], axis=1)
+        half = self.rare.sums(place, term, len(starts), -(-len(self.ids) // BLOCK))
         follows = np.append(owner[1:] == owner[:-1], False)
         passage = half + np.where(follows[:, None], np.roll(half, -1, axis=0), 0)
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
