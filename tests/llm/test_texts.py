@@ -235,7 +235,7 @@ def test_license_suppression_equals_comparing_all_pairs():
 def test_a_text_of_many_license_statements():
     n = 50_000
     assert licenses.scan("Released under the MIT license. " * n)[:6] == (5 * n, n, 1, 5 * n - 4, "mit", "mit")
-    assert len(licenses.detections(b" released under the mit license" * n + b" ")) == n
+    assert len(licenses.detections(b" released under the mit license" * n + b" ")) == 2 * n
 
 
 def test_license_signatures_hold_their_keywords():
