@@ -33,11 +33,16 @@ def distinct_details(details: DataFrame) -> DataFrame:
 
 
 def cash_flows_from(details: DataFrame) -> DataFrame:
-    """Received (positive amounts) and refunded (minus negative amounts) per bill, from
-    receipt and refund details. The amount's sign decides, not the type."""
-    d = distinct_details(details.select("detail_id", "bill_id", "transaction_type", "amount")
-                         .filter(F.col("transaction_type").isin(*C.CASH_TRANSACTION_TYPES)))
-    return (d.groupBy("bill_id")
+    """`summed_flows` of details that may hold repeated rows."""
+    return summed_flows(distinct_details(
+        details.select("detail_id", "bill_id", "transaction_type", "amount")
+        .filter(F.col("transaction_type").isin(*C.CASH_TRANSACTION_TYPES))))
+
+
+def summed_flows(details: DataFrame) -> DataFrame:
+    """Received (positive amounts) and refunded (minus negative amounts) per bill, from the
+    receipts and refunds among distinct details. The amount's sign decides, not the type."""
+    return (details.filter(F.col("transaction_type").isin(*C.CASH_TRANSACTION_TYPES)).groupBy("bill_id")
             .agg(_money(F.sum(F.greatest("amount", zero()))).alias("received"),
                  _money(-F.sum(F.least("amount", zero()))).alias("refunded")))
 
@@ -220,19 +225,18 @@ def stale_outstanding_bills(t: Tables, as_of: str = C.AS_OF,
 def settlement_anomalies(t: Tables) -> DataFrame:
     """Bills needing review: abnormal full returns, refunds above receipts, or a stored paid
     amount that disagrees with the payment details."""
-    flows = cash_flows_from(t.bill_transactions)
-    states = settlement_states_from(t.bills, flows)
-    abnormal = (states.filter(F.col("state") == C.ABNORMAL_FULL_RETURN)
-                .select("bill_id", "order_id").distinct()
-                .withColumn("reason", F.lit("abnormal_full_return")))
-    bills = t.bills.select(F.col("id").alias("bill_id"), "order_id", "paid_amount")
-    bf = bills.join(flows, "bill_id", "left")
-    refund = (bf.filter(F.col("refunded") > F.col("received"))
-              .select("bill_id", "order_id", F.lit("refund_exceeds_receipts").alias("reason")))
-    net = F.coalesce(F.col("received"), zero()) - F.coalesce(F.col("refunded"), zero())
-    mismatch = (bf.filter(F.col("paid_amount") != net)
-                .select("bill_id", "order_id", F.lit("paid_amount_mismatch").alias("reason")))
-    return abnormal.unionByName(refund).unionByName(mismatch)
+    b = t.bills.join(cash_flows_from(t.bill_transactions).withColumnRenamed("bill_id", "id"), "id", "left")
+    received, refunded = F.coalesce("received", zero()), F.coalesce("refunded", zero())
+    allowance = F.coalesce(allowance_total(F.col("allowances")), zero())
+    # A bill without full returns counts as having returned 0.
+    returns = F.when(F.size("returns") > 0, F.col("returns")).otherwise(F.array(zero()))
+    abnormal = F.exists(returns, lambda r: settlement_state(
+        F.col("total_amount"), allowance, F.coalesce(r, zero()), received, refunded) == C.ABNORMAL_FULL_RETURN)
+    reasons = F.array_compact(F.array(
+        F.when(abnormal, F.lit("abnormal_full_return")),
+        F.when(refunded > received, F.lit("refund_exceeds_receipts")),
+        F.when(F.col("paid_amount") != received - refunded, F.lit("paid_amount_mismatch"))))
+    return b.select(F.col("id").alias("bill_id"), "order_id", F.explode(reasons).alias("reason"))
 
 
 @job

@@ -97,32 +97,25 @@ def match_in_band(visits: DataFrame, orders: DataFrame) -> DataFrame:
     """Full reconciliation of visits (`visit_id`, `client_id`, `branch_id`, `local_time`, ...)
     with orders (`parent_order_id`, `client_id`, `branch_id`, `order_date`, ...): every pair of
     the same client and branch whose visit falls between the midnight before the order's day
-    and the midnight after it, plus each unmatched visit and order once. Columns come back
-    prefixed `v_` and `o_`, NULL on the side that is missing.
+    and the midnight after it, plus each unmatched visit and order once. Visits are distinct in
+    `visit_id` and orders as whole rows. Columns come back prefixed `v_` and `o_`, NULL on the side
+    that is missing.
     """
-    vv = visits.select(*[F.col(c).alias(f"v_{c}") for c in visits.columns]).withColumn(
-        "_vday", F.to_date("v_local_time"))
-    oo = orders.select(*[F.col(c).alias(f"o_{c}") for c in orders.columns])
-
-    def three_days(day: Column) -> Column:
-        return F.explode(F.array(F.date_sub(day, 1), day, F.date_add(day, 1)))
-
-    # An order's band touches visit days order_date - 1 .. order_date + 1, and a visit can
-    # only fall in the bands of orders dated visit_day - 1 .. visit_day + 1; offering one side
-    # on three days turns the band into an equi-join on (client, branch, day) plus the test.
-    offered_orders = oo.withColumn("_on_vday", three_days(F.col("o_order_date")))
-    offered_visits = vv.withColumn("_on_oday", three_days(F.col("_vday")))
+    # An order's band touches visit days order_date - 1 .. order_date + 1. Offering each order on
+    # these three days turns the band into an equi-join on (client, branch, day) plus the test.
+    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    vv = visits.select(*[F.col(c).alias(f"v_{c}") for c in visits.columns])
+    oo = (orders.select(*[F.col(c).alias(f"o_{c}") for c in orders.columns])
+          .withColumn("_offset", F.explode(offsets)))
     midnight = F.col("o_order_date").cast("timestamp_ntz")
-    band = F.col("v_local_time").between(F.timestamp_add("DAY", F.lit(-1), midnight),
-                                         F.timestamp_add("DAY", F.lit(1), midnight))
-    same = ((F.col("v_client_id") == F.col("o_client_id"))
-            & (F.col("v_branch_id") == F.col("o_branch_id")))
-    on_visit_day = same & (F.col("_vday") == F.col("_on_vday")) & band
-    on_order_day = same & (F.col("o_order_date") == F.col("_on_oday")) & band
-    # Every visit with each order in its band, or alone; then the orders no visit reached.
-    visits_side = vv.join(offered_orders, on_visit_day, "left").drop("_vday", "_on_vday")
-    lone_orders = oo.join(offered_visits, on_order_day, "left_anti")
-    return visits_side.unionByName(lone_orders, allowMissingColumns=True)
+    matching = ((F.col("v_client_id") == F.col("o_client_id")) & (F.col("v_branch_id") == F.col("o_branch_id"))
+                & (F.to_date("v_local_time") == F.date_add("o_order_date", F.col("_offset")))
+                & F.col("v_local_time").between(F.timestamp_add("DAY", F.lit(-1), midnight),
+                                                F.timestamp_add("DAY", F.lit(1), midnight)))
+    pairs = vv.join(oo, matching, "full").drop("_offset")
+    # An order that no visit reached is left over on all three days; keep it once.
+    return (pairs.groupBy(*pairs.columns).agg(F.count("*").alias("_days"))
+            .filter(F.col("v_visit_id").isNotNull() | (F.col("_days") == 3)).drop("_days"))
 
 
 @job
@@ -135,7 +128,7 @@ def visit_order_reconciliation(t: Tables, as_of: str = C.AS_OF, months: int = C.
     midnight, so each order is offered on those three days and matched by an equi-join on
     (client, branch, day) with the band as a residual test. A client with a huge share of
     visits and orders is thus spread over its days instead of being compared pair by pair in
-    one task. A left join keeps unmatched visits; an anti-join adds the unmatched orders.
+    one task. One full join reads both sides once and keeps what has no partner.
     """
     j = match_in_band(eligible_visits(t, as_of, months), funnel_order_categories(t, as_of, months))
     day = F.coalesce(F.to_date("v_local_time"), F.col("o_order_date"))

@@ -1,22 +1,23 @@
 """Structured Streaming jobs over payment details, readings, visits and dispensings.
 
-Each job has three parts: a transformation from the streamed table to the rows it keeps, a
-`start_*` function that starts the query against an output folder and a checkpoint folder,
-and a job of (spark, location) that streams the table under `location` to completion
-(`availableNow`) into fresh folders under the checkpoint root and returns the result table.
+Each job streams cleaned events into a Parquet table with Spark's file sink, and a plain grouped
+job over that table gives the current rows: settlement states, latest weights, takings or
+attendance. `start_*` starts the stream; `*_now` computes the current rows, and `publish_current`
+writes them for readers. A job of (spark, location) does all of it once over the table under
+`location`, with fresh folders under the checkpoint root.
 
 Restart safety comes from Spark: the checkpoint records which files each micro-batch read and
-the state after it. Plain appends go to the file sink, whose commit log makes them
-exactly-once; keyed results go to a `KeyedTable`, where a replayed batch writes another
-attempt of the same rows and readers take one. Repeated details, rows and readings are
-removed by streaming state keyed on their ids, not by watermarks: late rows are accepted
-whatever their lag, so state cannot be aged out.
-Use the RocksDB state store (the session helper sets it) so that state lives on local disk
-and in the checkpoint rather than in executor memory.
+the state after it, and the sink's commit log makes every append exactly-once. Current rows depend
+on the appended events alone, so computing them again after a failure gives the same table.
+Repeated details and visits are removed by streaming state keyed on their ids, not by watermarks:
+late rows are accepted whatever their lag, so state cannot be aged out. Use the RocksDB state store
+(the session helper sets it) so that state lives on local disk and in the checkpoint rather than in
+executor memory.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,16 +34,16 @@ from clinicflow.operators.dedupe import drop_copies
 from clinicflow.plans import config as C
 from clinicflow.plans.billing.jobs import (
     MONEY,
-    cash_flows_from,
     distinct_details,
     settlement_states_from,
+    summed_flows,
     zero,
 )
 from clinicflow.plans.readings.jobs import body_metrics
 from clinicflow.session import scratch_dir
+from clinicflow.sources import storage
 from clinicflow.sources.schemas import SCHEMAS
 from clinicflow.sources.tables import Tables
-from clinicflow.streaming.keyed import KeyedTable
 from clinicflow.streaming.sources import read_stream
 
 
@@ -65,8 +66,6 @@ class StreamRun:
     max_files_per_trigger: int | None = None
     available_now: bool = True
     processing_time: str | None = None
-    # Fold a keyed table's change log into a new base every this many micro-batches.
-    compact_every: int | None = 100
 
 
 def _trigger(writer, run: StreamRun):
@@ -87,18 +86,28 @@ def _finish(q: StreamingQuery) -> None:
         raise q.exception()
 
 
-def _start_keyed(rows: DataFrame, table: KeyedTable, run: StreamRun, batch_rows=None):
-    """Start an update-mode query writing each micro-batch's changed keys to `table`."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch_rows(batch) if batch_rows else batch, batch_id)
-        if run.compact_every and batch_id > 0 and batch_id % run.compact_every == 0:
-            table.compact()
-
-    w = (rows.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", run.checkpoint))
+def _start_append(rows: DataFrame, run: StreamRun, *partitions: str) -> StreamingQuery:
+    """Start a query that appends `rows` to the Parquet table at `run.output`, each exactly once."""
+    w = (rows.writeStream.format("parquet").outputMode("append").partitionBy(*partitions)
+         .option("path", run.output).option("checkpointLocation", run.checkpoint))
     return _trigger(w, run).start()
 
 
+def publish_current(rows: DataFrame, path: str) -> DataFrame:
+    """Write current rows to a new folder under `path`, make it the one that readers get, and read it."""
+    folder = f"rows-{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(f"{path}/{folder}")
+    storage.publish(rows.sparkSession, path, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(storage.published(rows.sparkSession, path))
+
+
+def _stream_once(spark: SparkSession, location: str, name: str, start, now) -> DataFrame:
+    """Stream a whole table with `start`, then publish and return the rows that `now` gives."""
+    run = _fresh_run(spark, location, name)
+    _finish(start(spark, run))
+    return publish_current(now(spark, run), f"{run.output}-current")
+
+
 # Ingest of payment details -------------------------------------------------------------
 
 INGEST_COLUMNS = ("detail_id", "payment_id", "bill_id", "transaction_type", "paid_at",
@@ -116,10 +125,7 @@ def start_detail_ingest(spark: SparkSession, run: StreamRun) -> StreamingQuery:
     (months rather than days keep a micro-batch of late details from writing a file per day)."""
     s = read_stream(spark, run.source, "bill_transactions", run.max_files_per_trigger)
     rows = ingest_rows(s).withColumn("paid_month", F.trunc("local_paid_date", "month"))
-    w = (rows.writeStream.format("parquet").outputMode("append")
-         .partitionBy("paid_month").option("path", run.output)
-         .option("checkpointLocation", run.checkpoint))
-    return _trigger(w, run).start()
+    return _start_append(rows, run, "paid_month")
 
 
 def read_detail_table(spark: SparkSession, path: str) -> DataFrame:
@@ -136,163 +142,105 @@ def bill_transaction_stream_ingest(spark: SparkSession, location: str) -> DataFr
 
 # Settlement state per bill ---------------------------------------------------------------
 
-SETTLEMENT_COLUMNS = ("bill_id", "order_id", "total_amount", "allowance", "return_amount",
-                      "received", "refunded", "state")
-
-
-def settlement_table(spark: SparkSession, tables: Tables, path: str) -> KeyedTable:
-    schema = settlement_states_from(tables.bills, _no_flows(spark)).schema
-    return KeyedTable(spark, path, ["bill_id"], schema)
-
+def settlement_states_now(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Settlement state of every bill from the details that `start_detail_ingest` has written.
 
-def _no_flows(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], f"bill_id bigint, received {MONEY}, refunded {MONEY}")
-
-
-def start_settlement_states(spark: SparkSession, run: StreamRun) -> StreamingQuery:
-    """Keep every bill's settlement state current as details stream in.
-
-    The table starts with every bill at zero received and refunded. The stream keeps running
-    received/refunded totals per bill in state (repeated details dropped by detail_id); each
-    micro-batch recomputes the states of the bills it touched against the static bills.
+    Bills without details count as wholly unpaid. The written details hold no repeats, so they are
+    summed per bill before anything is shuffled.
     """
-    t = Tables(spark, run.tables)
-    table = settlement_table(spark, t, run.output)
-    if not table.has_base():
-        table.write_base(settlement_states_from(t.bills, _no_flows(spark)))
-    flows = cash_flows_from(read_stream(spark, run.source, "bill_transactions",
-                                        run.max_files_per_trigger))
-
-    def states(batch: DataFrame) -> DataFrame:
-        return settlement_states_from(t.bills, batch, keep_all=False)
-
-    return _start_keyed(flows, table, run, states)
+    details = read_detail_table(spark, run.output)
+    return settlement_states_from(Tables(spark, run.tables).bills, summed_flows(details))
 
 
 def settlement_state_stream(spark: SparkSession, location: str) -> DataFrame:
     """Stream the payment details under `location`; return every bill's current state."""
-    run = _fresh_run(spark, location, "settlement_states")
-    _finish(start_settlement_states(spark, run))
-    t = Tables(spark, location)
-    return settlement_table(spark, t, run.output).current().select(*SETTLEMENT_COLUMNS)
+    return _stream_once(spark, location, "settlement_states", start_detail_ingest, settlement_states_now)
 
 
 # Latest reading per member -------------------------------------------------------------
 
-def latest_reading_rows(readings: DataFrame) -> DataFrame:
-    """Latest valid InBody weight per member: latest date, then created_at, then id.
-
-    A max over a struct is order-free and idempotent, so late readings take their rightful
-    place and a reading seen twice changes nothing; no dedupe state is needed.
-    """
-    w = (body_metrics(readings.select("id", "member_id", "provider", "date", "data",
-                                      "created_at"))
-         .filter(F.col("member_id").isNotNull() & F.col("date").isNotNull()
-                 & F.col("weight").isNotNull()))
-    best = F.max(F.struct("date", "created_at", "id", "weight")).alias("_best")
-    return w.groupBy("member_id").agg(best).select(
-        "member_id", F.col("_best.id").alias("reading_id"), F.col("_best.date").alias("date"),
-        F.col("_best.weight").alias("weight"), F.col("_best.created_at").alias("created_at"))
-
-
-LATEST_READING_SCHEMA = _schema(("member_id", T.LongType()), ("reading_id", T.LongType()),
-                                ("date", T.DateType()), ("weight", T.DecimalType(18, 6)),
-                                ("created_at", T.TimestampNTZType()))
+WEIGHT_SCHEMA = _schema(("id", T.LongType()), ("member_id", T.LongType()), ("date", T.DateType()),
+                        ("created_at", T.TimestampNTZType()), ("weight", T.DecimalType(18, 6)))
 
 
-def start_latest_readings(spark: SparkSession, run: StreamRun) -> StreamingQuery:
-    rows = latest_reading_rows(read_stream(spark, run.source, "measurements",
-                                           run.max_files_per_trigger))
-    table = KeyedTable(spark, run.output, ["member_id"], LATEST_READING_SCHEMA)
-    return _start_keyed(rows, table, run)
+def start_weights(spark: SparkSession, run: StreamRun) -> StreamingQuery:
+    """Append every valid InBody weight with a member and a date. The stream keeps no state: a
+    reading that arrives twice is written twice, which changes no latest reading."""
+    s = read_stream(spark, run.source, "measurements", run.max_files_per_trigger)
+    known = s.filter(F.col("member_id").isNotNull() & F.col("date").isNotNull())
+    weights = body_metrics(known.select("id", "member_id", "provider", "date", "created_at", "data"),
+                           metrics=("weight",))
+    return _start_append(weights.filter(F.col("weight").isNotNull()).select(*WEIGHT_SCHEMA.fieldNames()), run)
 
 
-def latest_reading_table(spark: SparkSession, path: str) -> DataFrame:
-    return KeyedTable(spark, path, ["member_id"], LATEST_READING_SCHEMA).current()
+def latest_readings_now(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Latest weight per member: latest date, then created_at, then id, whatever the order of arrival."""
+    weights = spark.read.schema(WEIGHT_SCHEMA).parquet(run.output)
+    best = F.max(F.struct("date", "created_at", "id", "weight")).alias("_best")
+    return weights.groupBy("member_id").agg(best).select(
+        "member_id", F.col("_best.id").alias("reading_id"), "_best.date", "_best.weight", "_best.created_at")
 
 
 def latest_reading_stream(spark: SparkSession, location: str) -> DataFrame:
     """Stream the readings under `location`; return each member's latest valid weight."""
-    run = _fresh_run(spark, location, "latest_readings")
-    _finish(start_latest_readings(spark, run))
-    return latest_reading_table(spark, run.output)
+    return _stream_once(spark, location, "latest_readings", start_weights, latest_readings_now)
 
 
 # Daily takings with late details dropped ---------------------------------------------------
 
-TAKINGS_SCHEMA = _schema(("branch_id", T.LongType()), ("local_date", T.DateType()),
-                         ("net_amount", T.DecimalType(18, 2)), ("on_time", T.LongType()),
-                         ("late_dropped", T.LongType()))
-
-
-def takings_rows(details: DataFrame, t: Tables, hours: int = C.LATE_HOURS) -> DataFrame:
-    """Net on-time receipts and late counts per branch and local day.
+def daily_takings_now(spark: SparkSession, run: StreamRun, hours: int = C.LATE_HOURS) -> DataFrame:
+    """Net on-time receipts and late counts per branch and local day, from the details that
+    `start_detail_ingest` has written.
 
     A detail is on time when it was recorded within `hours` of its payment, judged on the
-    row itself. Details are deduplicated first, then joined to the static bill-to-branch map
-    (details of unknown bills drop out), then aggregated in streaming state.
+    row itself. Details are summed per bill and day before they meet the bills' branches;
+    details of unknown bills drop out.
     """
-    d = distinct_details(details.filter(F.col("transaction_type").isin(*C.CASH_TRANSACTION_TYPES))
-                         .select("detail_id", "bill_id", "amount", "paid_at", "created_at"))
-    bills = t.bills.select(F.col("id").alias("bill_id"), F.col("order_id").alias("_oid"))
-    orders = t.clinic_orders.select(F.col("id").alias("_oid"), "branch_id")
-    branch_of_bill = bills.join(orders, "_oid", "left").select("bill_id", "branch_id")
-    on_time = F.col("created_at") <= F.timestamp_add("HOUR", F.lit(hours), F.col("paid_at"))
-    j = d.join(branch_of_bill, "bill_id").withColumn("_on_time", on_time)
-    return (j.groupBy("branch_id", local_date("paid_at").alias("local_date"))
-            .agg(F.coalesce(F.sum(F.when(F.col("_on_time"), F.col("amount"))), zero())
-                 .cast(MONEY).alias("net_amount"),
-                 F.count(F.when(F.col("_on_time"), 1)).alias("on_time"),
-                 F.count(F.when(~F.col("_on_time"), 1)).alias("late_dropped")))
-
-
-def start_daily_takings(spark: SparkSession, run: StreamRun) -> StreamingQuery:
     t = Tables(spark, run.tables)
-    rows = takings_rows(read_stream(spark, run.source, "bill_transactions",
-                                    run.max_files_per_trigger), t)
-    table = KeyedTable(spark, run.output, ["branch_id", "local_date"], TAKINGS_SCHEMA)
-    return _start_keyed(rows, table, run)
+    on_time = F.col("created_at") <= F.timestamp_add("HOUR", F.lit(hours), F.col("paid_at"))
+    days = (read_detail_table(spark, run.output)
+            .filter(F.col("transaction_type").isin(*C.CASH_TRANSACTION_TYPES))
+            .groupBy("bill_id", F.col("local_paid_date").alias("local_date"))
+            .agg(F.sum(F.when(on_time, F.col("amount"))).alias("net"),
+                 F.count(F.when(on_time, 1)).alias("on_time"), F.count(F.when(~on_time, 1)).alias("late")))
+    bills = t.bills.select(F.col("id").alias("bill_id"), "order_id")
+    orders = t.clinic_orders.select(F.col("id").alias("order_id"), "branch_id")
+    return (days.join(bills, "bill_id").join(orders, "order_id", "left").groupBy("branch_id", "local_date")
+            .agg(F.coalesce(F.sum("net"), zero()).cast(MONEY).alias("net_amount"),
+                 F.sum("on_time").alias("on_time"), F.sum("late").alias("late_dropped")))
 
 
 def daily_takings_stream(spark: SparkSession, location: str) -> DataFrame:
     """Stream the payment details under `location`; return net on-time takings per day."""
-    run = _fresh_run(spark, location, "daily_takings")
-    _finish(start_daily_takings(spark, run))
-    return KeyedTable(spark, run.output, ["branch_id", "local_date"], TAKINGS_SCHEMA).current()
+    return _stream_once(spark, location, "daily_takings", start_detail_ingest, daily_takings_now)
 
 
 # Hourly attendance -------------------------------------------------------------------------
 
-ATTENDANCE_SCHEMA = _schema(("branch_id", T.LongType()), ("hour_start", T.TimestampNTZType()),
-                            ("booked", T.LongType()), ("attended", T.LongType()),
-                            ("cancelled", T.LongType()))
-
+VISIT_SCHEMA = _schema(("id", T.LongType()), ("branch_id", T.LongType()), ("hour_start", T.TimestampNTZType()),
+                       ("state", T.IntegerType()))
 
-def attendance_rows(visits: DataFrame) -> DataFrame:
-    """Bookings (booked or attended), attendances and cancellations per branch and local hour.
 
-    Repeated visits are dropped by id (rows equal in id are copies of one visit).
-    """
-    v = drop_copies(visits.select("id", "branch_id", "time", "state"), ["id"])
+def start_visits(spark: SparkSession, run: StreamRun) -> StreamingQuery:
+    """Append each visit once (rows equal in id are copies) with its local hour."""
+    s = read_stream(spark, run.source, "visits", run.max_files_per_trigger)
     hour = F.date_trunc("hour", local_time("time")).cast("timestamp_ntz")
+    visits = drop_copies(s.select("id", "branch_id", hour.alias("hour_start"), "state"), ["id"])
+    return _start_append(visits, run)
+
+
+def hourly_attendance_now(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Bookings (booked or attended), attendances and cancellations per branch and local hour."""
     state = F.col("state")
-    return (v.groupBy("branch_id", hour.alias("hour_start"))
+    return (spark.read.schema(VISIT_SCHEMA).parquet(run.output).groupBy("branch_id", "hour_start")
             .agg(F.count(F.when(state.isin(C.STATE_BOOKED, C.STATE_ATTENDED), 1)).alias("booked"),
                  F.count(F.when(state == C.STATE_ATTENDED, 1)).alias("attended"),
                  F.count(F.when(state == C.STATE_CANCELLED, 1)).alias("cancelled")))
 
 
-def start_hourly_attendance(spark: SparkSession, run: StreamRun) -> StreamingQuery:
-    rows = attendance_rows(read_stream(spark, run.source, "visits", run.max_files_per_trigger))
-    table = KeyedTable(spark, run.output, ["branch_id", "hour_start"], ATTENDANCE_SCHEMA)
-    return _start_keyed(rows, table, run)
-
-
 def hourly_attendance_stream(spark: SparkSession, location: str) -> DataFrame:
     """Stream the visits under `location`; return bookings and attendances per local hour."""
-    run = _fresh_run(spark, location, "hourly_attendance")
-    _finish(start_hourly_attendance(spark, run))
-    return KeyedTable(spark, run.output, ["branch_id", "hour_start"], ATTENDANCE_SCHEMA).current()
+    return _stream_once(spark, location, "hourly_attendance", start_visits, hourly_attendance_now)
 
 
 # Cohort entry: each member once --------------------------------------------------------------
@@ -348,9 +296,7 @@ def start_cohort_entry(spark: SparkSession, run: StreamRun) -> StreamingQuery:
     out = (rows.groupBy("client_id")
            .applyInPandasWithState(_emit_once, COHORT_ENTRY_SCHEMA, _SEEN_SCHEMA, "append",
                                    GroupStateTimeout.NoTimeout))
-    w = (out.writeStream.format("parquet").outputMode("append").option("path", run.output)
-         .option("checkpointLocation", run.checkpoint))
-    return _trigger(w, run).start()
+    return _start_append(out, run)
 
 
 def cohort_entry_stream(spark: SparkSession, location: str) -> DataFrame:

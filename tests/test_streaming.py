@@ -6,9 +6,6 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-import datetime as dt
-from decimal import Decimal
-
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -16,9 +13,7 @@ import pytest
 
 from clinicflow import streaming as S
 from clinicflow.plans.sqlfiles import load_sql
-from clinicflow.sources.tables import Tables
 from clinicflow.streaming import jobs as SJ
-from clinicflow.streaming.keyed import KeyedTable
 from tests.compare import assert_same
 from tests.conftest import data_root, duck_for
 
@@ -53,15 +48,12 @@ def _chunks(folder: str, name: str, parts: int, order: str) -> list[pa.Table]:
 
 
 def _run_in_steps(spark, tmp_path, folder, name, order, start, parts=4):
-    """Stream the first half of the files, stop, then the rest plus repeats; resume.
-
-    Keyed tables fold their change log every second micro-batch, so compaction runs between
-    and after the stop."""
+    """Stream the first half of the files, stop, then the rest plus repeats; resume."""
     chunks = _chunks(folder, name, parts, order)
     landing = Landing(tmp_path / "landing", name)
     run = S.StreamRun(source=str(tmp_path / "landing"), tables=folder,
                       output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ck"),
-                      max_files_per_trigger=1, compact_every=2)
+                      max_files_per_trigger=1)
     half = parts // 2
     for c in chunks[:half]:
         landing.add(c)
@@ -84,41 +76,41 @@ def test_detail_ingest_resumes_without_loss_or_repeats(spark, tmp_path, source):
     assert_same(got, duck, load_sql("bill_transaction_stream_ingest"))
 
 
-def test_settlement_states_resume(spark, tmp_path, source):
+def test_settlement_states_and_takings_resume(spark, tmp_path, source):
     folder, duck = source
-    run = _run_in_steps(spark, tmp_path, folder, "bill_transactions", "created_at",
-                        S.start_settlement_states)
-    table = SJ.settlement_table(spark, Tables(spark, folder), run.output)
-    got = table.current().select(*SJ.SETTLEMENT_COLUMNS)
-    assert_same(got, duck, load_sql("settlement_state_stream"))
+    run = _run_in_steps(spark, tmp_path, folder, "bill_transactions", "detail_id",
+                        S.start_detail_ingest)
+    assert_same(S.settlement_states_now(spark, run), duck, load_sql("settlement_state_stream"))
+    assert_same(S.daily_takings_now(spark, run), duck, load_sql("daily_takings_stream"))
 
 
 def test_latest_readings_resume(spark, tmp_path, source):
     folder, duck = source
     # Ordered by id rather than date, so many readings arrive after later-dated ones.
-    run = _run_in_steps(spark, tmp_path, folder, "measurements", "id", S.start_latest_readings)
-    got = SJ.latest_reading_table(spark, run.output)
-    assert_same(got, duck, load_sql("latest_reading_stream"))
+    run = _run_in_steps(spark, tmp_path, folder, "measurements", "id", S.start_weights)
+    assert_same(S.latest_readings_now(spark, run), duck, load_sql("latest_reading_stream"))
 
 
-def test_daily_takings_resume(spark, tmp_path, source):
+def test_hourly_attendance_resume(spark, tmp_path, source):
     folder, duck = source
-    run = _run_in_steps(spark, tmp_path, folder, "bill_transactions", "detail_id",
-                        S.start_daily_takings)
-    got = KeyedTable(spark, run.output, ["branch_id", "local_date"], SJ.TAKINGS_SCHEMA).current()
-    assert_same(got, duck, load_sql("daily_takings_stream"))
-    # The change log was folded into bases while streaming (micro-batches 2 and 4).
-    bases = sorted(p.name for p in Path(run.output).iterdir() if p.name.startswith("base="))
-    assert bases[-2:] == ["base=000000000002", "base=000000000004"]
+    run = _run_in_steps(spark, tmp_path, folder, "visits", "created_at", S.start_visits)
+    assert_same(S.hourly_attendance_now(spark, run), duck, load_sql("hourly_attendance_stream"))
 
 
-def test_hourly_attendance_resume(spark, tmp_path, source):
-    folder, duck = source
-    run = _run_in_steps(spark, tmp_path, folder, "visits", "created_at",
-                        S.start_hourly_attendance)
-    got = KeyedTable(spark, run.output, ["branch_id", "hour_start"],
-                     SJ.ATTENDANCE_SCHEMA).current()
-    assert_same(got, duck, load_sql("hourly_attendance_stream"))
+def test_readers_get_the_rows_published_last(spark, tmp_path):
+    path = str(tmp_path / "current")
+    first = S.publish_current(spark.range(3).toDF("id"), path)
+    second = S.publish_current(spark.range(5).toDF("id"), path)
+    assert (first.count(), second.count()) == (3, 5)  # whoever has opened the first keeps it
+
+
+def test_a_table_without_rows_gives_no_current_rows(spark, tmp_path, sf001):
+    landing = Landing(tmp_path / "landing", "visits")
+    landing.add(pq.read_table(f"{sf001}/visits.parquet").slice(0, 0))
+    run = S.StreamRun(source=str(tmp_path / "landing"), tables=sf001,
+                      output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ck"))
+    S.start_visits(spark, run).awaitTermination()
+    assert S.hourly_attendance_now(spark, run).count() == 0
 
 
 def test_cohort_entry_resume(spark, tmp_path, source):
@@ -148,28 +140,6 @@ def test_cohort_member_emitted_once_when_earlier_dispensing_arrives_late(spark,
     assert got.count() == got.select("client_id").distinct().count() > 0
 
 
-def test_keyed_table_replay_and_compaction(spark, tmp_path):
-    schema = SJ.TAKINGS_SCHEMA
-    table = KeyedTable(spark, str(tmp_path / "t"), ["branch_id", "local_date"], schema)
-    d1, d2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
-    b0 = spark.createDataFrame([(1, d1, Decimal("10.00"), 1, 0), (2, d1, Decimal("5.00"), 1, 0)],
-                               schema)
-    b1 = spark.createDataFrame([(1, d1, Decimal("30.00"), 2, 1), (1, d2, Decimal("7.00"), 1, 0)],
-                               schema)
-    table.write_batch(b0, 0)
-    table.write_batch(b1, 1)
-    table.write_batch(b1, 1)  # a replayed batch leaves the same table
-    want = {(1, d1, Decimal("30.00"), 2, 1), (2, d1, Decimal("5.00"), 1, 0),
-            (1, d2, Decimal("7.00"), 1, 0)}
-    assert {tuple(r) for r in table.current().collect()} == want
-    table.compact()
-    assert {tuple(r) for r in table.current().collect()} == want
-    b2 = spark.createDataFrame([(2, d1, Decimal("6.00"), 2, 0)], schema)
-    table.write_batch(b2, 2)
-    got = {tuple(r) for r in table.current().collect()}
-    assert got == (want - {(2, d1, Decimal("5.00"), 1, 0)}) | {(2, d1, Decimal("6.00"), 2, 0)}
-
-
 @pytest.mark.parametrize("name", ["bill_transaction_stream_ingest", "settlement_state_stream",
                                   "latest_reading_stream", "daily_takings_stream",
                                   "hourly_attendance_stream", "cohort_entry_stream"])
