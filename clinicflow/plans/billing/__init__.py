@@ -6,6 +6,7 @@ from clinicflow.plans.billing.jobs import (
     bill_cash_flows,
     bill_settlement_states,
     client_cohort_value,
+    commission_clawback,
     daily_branch_takings,
     late_transaction_audit,
     outstanding_by_branch_month,
@@ -23,5 +24,5 @@ __all__ = [
     "settled_root_orders", "paid_order_bills", "payment_method_breakdown",
     "daily_branch_takings", "outstanding_by_branch_month", "settlement_anomalies",
     "late_transaction_audit", "stale_outstanding_bills", "settlement_states_from",
-    "client_cohort_value", "revenue_cash_reconciliation",
+    "client_cohort_value", "revenue_cash_reconciliation", "commission_clawback",
 ]

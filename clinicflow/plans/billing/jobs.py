@@ -277,6 +277,14 @@ def client_cohort_value(t: Tables) -> DataFrame:
                         _money(F.sum("net").over(so_far)).alias("value_to_date"))
 
 
+def credited_lines(t: Tables) -> DataFrame:
+    """Top-level order lines with payments: order_id, user_id (the seller) and the amount `credited`."""
+    paid = F.aggregate("payments", F.lit(0).cast("decimal(28,2)"),
+                       lambda total, p: (total + F.coalesce(p["amount"], zero())).cast("decimal(28,2)"))
+    return (t.order_lines.filter(F.col("parent_id").isNull() & (F.size("payments") > 0))
+            .select("order_id", "user_id", paid.alias("credited")))
+
+
 @job
 def revenue_cash_reconciliation(t: Tables) -> DataFrame:
     """Revenue credited to sellers beside money actually kept, per root order.
@@ -285,10 +293,7 @@ def revenue_cash_reconciliation(t: Tables) -> DataFrame:
     order's bills; void orders count. An order missing from `clinic_orders` is its own root, without a
     branch. Both sides are summed per order before they meet, so each join sees one row per order.
     """
-    lines = t.order_lines.filter(F.col("parent_id").isNull() & (F.size("payments") > 0))
-    paid = F.aggregate("payments", F.lit(0).cast("decimal(28,2)"),
-                       lambda total, p: (total + F.coalesce(p["amount"], zero())).cast("decimal(28,2)"))
-    credited = lines.groupBy("order_id").agg(F.sum(paid).alias("credited"))
+    credited = credited_lines(t).groupBy("order_id").agg(F.sum("credited").alias("credited"))
     details = distinct_details(t.bill_transactions.select("detail_id", "bill_id", "transaction_type", "amount")
                                .filter(F.col("transaction_type").isin(*C.CASH_TRANSACTION_TYPES)))
     kept = (details.groupBy("bill_id").agg(F.sum("amount").alias("kept"))
@@ -301,3 +306,41 @@ def revenue_cash_reconciliation(t: Tables) -> DataFrame:
     branches = t.clinic_orders.select(F.col("id").alias("root_order_id"), "branch_id")
     return roots.join(branches, "root_order_id", "left").select(
         "root_order_id", "branch_id", "credited", "kept", _money(F.col("credited") - F.col("kept")).alias("difference"))
+
+
+@job
+def commission_clawback(t: Tables) -> DataFrame:
+    """Each root order's refunds per local month, shared to the cent among the sellers credited for the order.
+
+    Shares follow the credited amounts, rounded down; the cents left over go one each to the largest
+    cut-off fractions, then to the lower seller id, an unknown seller last. Where nobody was credited, one
+    row without a seller carries the whole refund, so the shares add up to all refunds.
+    """
+    orders = t.clinic_orders.select(F.col("id").alias("order_id"), "parent_id")
+    root = F.coalesce("parent_id", "order_id").alias("root_order_id")
+    sellers = (credited_lines(t).groupBy("order_id", "user_id").agg(F.sum("credited").alias("credited"))
+               .join(orders, "order_id", "left").groupBy(root, F.col("user_id").alias("seller_id"))
+               .agg(_money(F.sum("credited")).alias("credited")).filter(F.col("credited") > 0))
+    refunds = distinct_details(
+        t.bill_transactions.filter(F.col("transaction_type").isin(*C.CASH_TRANSACTION_TYPES) & (F.col("amount") < 0))
+        .select("detail_id", "bill_id", "paid_at", "amount"))
+    refunds = (refunds.groupBy("bill_id", month_start(local_date("paid_at")).alias("month"))
+               .agg(F.sum("amount").alias("amount"))
+               .join(t.bills.select(F.col("id").alias("bill_id"), "order_id"), "bill_id")
+               .join(orders, "order_id", "left").groupBy(root, "month").agg(_money(-F.sum("amount")).alias("refund")))
+
+    def cents(amount: str) -> Column:
+        return (F.col(amount) * 100).cast("decimal(18,0)")
+
+    month = Window.partitionBy("root_order_id", "month")
+    parts = (refunds.join(sellers, "root_order_id", "left")
+             .withColumn("total", F.sum(cents("credited")).over(month).cast("decimal(19,0)"))
+             .withColumn("product", cents("refund") * cents("credited"))
+             .withColumn("cut_off", F.col("product") % F.col("total"))
+             .withColumn("whole", F.coalesce(((F.col("product") - F.col("cut_off")) / F.col("total")).cast("decimal(18,0)"),
+                                             cents("refund"))))
+    left_over = cents("refund") - F.sum("whole").over(month)
+    place = F.row_number().over(month.orderBy(F.desc("cut_off"), F.asc_nulls_last("seller_id")))
+    share = F.col("whole") + F.when(place <= left_over, 1).otherwise(0)
+    return parts.select("root_order_id", "month", "seller_id", F.coalesce("credited", zero()).alias("credited"),
+                        _money(share / 100).alias("share"))

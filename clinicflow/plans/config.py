@@ -117,3 +117,14 @@ RECALL_AS_OF = "2025-12-01"
 RECALL_WINDOW_DAYS = 28
 # Length of the periods of a weight loss curve.
 CURVE_PERIOD_DAYS = 28
+
+# Weight response: weights taken as real, in kg; how far from the follow-up day a reading may lie; the day
+# from which dispensings are held out; and the weight penalty of the linear model.
+PLAUSIBLE_WEIGHT = (20, 400)
+RESPONSE_TOLERANCE_DAYS = 14
+RESPONSE_LEARN_UNTIL = "2025-07-01"
+RESPONSE_PENALTY = 0.01
+
+# Body segments: their number, and the metrics that they are told apart by.
+BODY_SEGMENTS = 5
+SEGMENT_METRICS = ("bmi", "body_fat_mass_percentage", "muscle_mass")
