@@ -8,6 +8,8 @@ searched at once, so the work is in array operations.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -133,6 +135,25 @@ def usable(embeddings: DataFrame) -> DataFrame:
             .withColumn("dim", F.size("embedding")))
 
 
+def search_block(queries: list[dict], vectors: np.ndarray, directions: np.ndarray, ids: np.ndarray, layers: list,
+                 k: int) -> pa.RecordBatch:
+    """The k rows of one shard found nearest to each of `queries`: query_id, vec_id, score."""
+    asked_ids = np.array([q["vec_id"] for q in queries])
+    wanted = np.array([q["embedding"] for q in queries])
+    targets = unit(wanted)
+    found, _ = search_layer(directions, layers[-1][1], targets, descend(directions, layers[:-1], targets), BREADTH)
+    near = vectors[found]
+    score = np.einsum("qd,qed->qe", wanted, near) / (np.linalg.norm(wanted, axis=1)[:, None] * np.linalg.norm(near, axis=2))
+    score = np.repeat(np.where(found < 0, -np.inf, score), k + 1, axis=1)
+    one = ids[found].reshape(len(wanted), -1)
+    score = np.where((one < 0) | (one == asked_ids[:, None]), -np.inf, score)
+    order = np.lexsort((one, -score), axis=1)[:, :k]
+    one, score = np.take_along_axis(one, order, 1), np.take_along_axis(score, order, 1)
+    real = np.isfinite(score)
+    return pa.RecordBatch.from_pydict(
+        {"query_id": np.repeat(asked_ids, real.sum(axis=1)), "vec_id": one[real], "score": score[real]})
+
+
 def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The k rows of `embeddings` found nearest to each query: query_id, rank, vec_id, score (cosine).
 
@@ -162,28 +183,24 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
              .groupBy("dim", "block").agg(F.collect_set(F.struct("vec_id", "embedding")).alias("queries"))
              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
 
-    def search(table: pa.Table) -> pa.Table:
-        row = table.to_pylist()[0]
-        vectors = np.frombuffer(row["vectors"]).reshape(-1, row["dim"])
-        ids = np.frombuffer(row["ids"], np.int64).reshape(-1, k + 1)
-        layers = [(np.frombuffer(n, np.int32), np.frombuffer(x, np.int32).reshape(len(vectors), -1))
-                  for n, x in zip(row["nodes"], row["links"])]
-        asked_ids = np.array([q["vec_id"] for q in row["queries"]])
-        wanted = np.array([q["embedding"] for q in row["queries"]])
-        directions, targets = unit(vectors), unit(wanted)
-        found, _ = search_layer(directions, layers[-1][1], targets, descend(directions, layers[:-1], targets), BREADTH)
-        near = vectors[found]
-        score = np.einsum("qd,qed->qe", wanted, near) / (np.linalg.norm(wanted, axis=1)[:, None] * np.linalg.norm(near, axis=2))
-        score = np.repeat(np.where(found < 0, -np.inf, score), k + 1, axis=1)
-        one = ids[found].reshape(len(wanted), -1)
-        score = np.where((one < 0) | (one == asked_ids[:, None]), -np.inf, score)
-        order = np.lexsort((one, -score), axis=1)[:, :k]
-        one, score = np.take_along_axis(one, order, 1), np.take_along_axis(score, order, 1)
-        real = np.isfinite(score)
-        return pa.table({"query_id": np.repeat(asked_ids, real.sum(axis=1)), "vec_id": one[real], "score": score[real]})
-
-    found = asked.join(graphs, ["dim", "shard"]).groupBy("dim", "shard", "block").applyInArrow(
-        search, "query_id long, vec_id long, score double")
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = None
+        for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
+            if row["block"] is None:
+                place = row["dim"], row["shard"]
+                vectors = np.frombuffer(row["vectors"]).reshape(-1, row["dim"])
+                ids = np.frombuffer(row["ids"], np.int64).reshape(-1, k + 1)
+                layers = [(np.frombuffer(n, np.int32), np.frombuffer(x, np.int32).reshape(len(vectors), -1))
+                          for n, x in zip(row["nodes"], row["links"])]
+                directions = unit(vectors)
+            elif place == (row["dim"], row["shard"]):  # else no vector of this length is in the shard
+                yield search_block(row["queries"], vectors, directions, ids, layers, k)
+
+    # A shard's graph comes first in its partition and the blocks of queries follow it. A join could
+    # be planned as a broadcast, as Spark doesn't foresee how often `explode` repeats the queries.
+    found = (graphs.unionByName(asked, allowMissingColumns=True).repartition(shards, "dim", "shard")
+             .sortWithinPartitions("dim", "shard", F.asc_nulls_first("block"))
+             .mapInArrow(search, "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

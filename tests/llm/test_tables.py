@@ -95,3 +95,16 @@ def test_pipeline_keeps_clean_documents(spark, sf001):
     assert kept.columns == docs.columns and kept.count() == docs.where("text rlike '\\\\p{L}'").count()
     index = corpus_pipeline.run(spark, sf001)
     assert index.count() > 500 and index.where("n_tokens < 1").count() == 0
+
+
+def test_nearest_never_broadcasts_the_repeated_queries(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SHARD", 50)
+    vectors = np.random.default_rng(4).normal(size=(600, 8))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest.nearest(frame, frame.where("vec_id % 50 = 0"))
+    got = {(r.query_id, r["rank"]): r.vec_id for r in found.collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for q in range(0, 600, 50):
+        best = [i for i in np.argsort(-(unit @ unit[q])) if i != q][:5]
+        assert [got[q, rank] for rank in range(1, 6)] == best
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
