@@ -74,24 +74,28 @@ class ChunkEncoder:
 
     def learn(self, chunks: Iterable[str]) -> None:
         """Append the ids of new `chunks` to the pool, in their order."""
-        pieces, merge, heads, tails, rest = self.pieces, self.library.model.tokenize, [], [], set()
+        pieces, merge, found, rest = self.pieces, self.library.model.tokenize, [], {}
         for chunk in chunks:
-            if m := WORD_AND_SIGNS.fullmatch(chunk):
+            if chunk.isascii() and chunk.isalpha():
+                word, signs = chunk.lower(), ""
+            elif m := WORD_AND_SIGNS.fullmatch(chunk):
                 word, signs = m[1].lower(), m[2]
-                if word not in pieces:
-                    ids = merge(word if word.isascii() else word.translate(self.letters))
-                    pieces[word] = array("I", [t.id for t in ids]).tobytes()
+                if signs not in pieces:
+                    pieces[signs] = array("I", self.library.encode(signs, add_special_tokens=False).ids).tobytes()
             else:
-                word, signs = chunk, ""
-                rest.add(chunk)
-            rest.add(signs)
-            heads.append(word)
-            tails.append(signs)
-        rest = list(rest - pieces.keys())
-        for i in range(0, len(rest), 50_000):
-            got = self.library.encode_batch_fast(rest[i:i + 50_000], add_special_tokens=False)
-            pieces.update(zip(rest[i:i + 50_000], (array("I", e.ids).tobytes() for e in got)))
-        found = [pieces[word] + pieces[signs] for word, signs in zip(heads, tails)]
+                rest[len(found)] = chunk
+                found.append(b"")
+                continue
+            ids = pieces.get(word)
+            if ids is None:
+                tokens = merge(word if word.isascii() else word.translate(self.letters))
+                ids = pieces[word] = array("I", [t.id for t in tokens]).tobytes()
+            found.append(ids + pieces[signs] if signs else ids)
+        places, others = list(rest), list(rest.values())
+        for i in range(0, len(others), 50_000):
+            got = self.library.encode_batch_fast(others[i:i + 50_000], add_special_tokens=False)
+            for place, e in zip(places[i:i + 50_000], got):
+                found[place] = array("I", e.ids).tobytes()
         self.sizes.extend([len(ids) // 4 for ids in found])
         self.pool += b"".join(found)
 
@@ -109,12 +113,12 @@ class ChunkEncoder:
         known = len(self.places)
         codes = np.fromiter(map(self.places.__getitem__, chunks), np.int64, len(chunks))
         self.learn(itertools.islice(self.places, known, None))
-        sizes, pool = np.array(self.sizes), np.frombuffer(bytes(self.pool), np.uint32)
+        sizes = np.array(self.sizes)
         first, each = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
         total = np.concatenate([[0], np.cumsum(each)])
-        for a, b in itertools.pairwise(ends):
-            at = np.repeat(first[a:b] - total[a:b], each[a:b]) + np.arange(total[a], total[b])
-            yield pool[at].astype("<u4", copy=False)
+        ids = np.frombuffer(self.pool, np.uint32)[np.repeat(first - total[:-1], each) + np.arange(total[-1])]
+        for a, b in itertools.pairwise(total[ends]):
+            yield ids[a:b].astype("<u4", copy=False)
 
 
 def encoder(path: str, end_id: int) -> ChunkEncoder:
